@@ -185,13 +185,13 @@ class CleanseStep:
     output_table: str
     schema: str
     transform: object  # callable(DataFrame, codes DataFrame) -> DataFrame
-    trial_filter: object = None  # optional Column applied to the trial input
+    trial_filter: str | None = None  # optional SQL predicate on the trial input
 
 
 CLEANSERS = {
     "country": CleanseStep("cases_location", "cases_location_clean", CLEAN_CASE_LOCATION_SCHEMA,
                            lambda df, codes: M.clean_case_locations(df),
-                           F.col("country_region") == "US"),
+                           "country_region = 'US'"),
     "us_label": CleanseStep("cases_us_location", "cases_us_location_clean", CLEAN_US_LOCATION_SCHEMA,
                             M.clean_us_locations),
     "state_code": CleanseStep("state_dim", "state_dim_clean", CLEAN_STATE_SCHEMA, M.clean_state_dim),
@@ -260,3 +260,13 @@ def trial_cleanse_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trial of the country cleanser on 20 'US' rows of the stored case dimension."""
     build_case_model(spark, base_dir)
     return trial_cleanse(spark, base_dir, "country", 20)
+
+
+def mobility_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mobility fact computed from the feed, without storing it."""
+    return M.mobility_fact(M.key_mobility_rows(feeds.mobility_report(spark, base_dir)))
+
+
+def case_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The case fact computed from the feed, without storing it."""
+    return M.case_fact(M.key_case_rows(feeds.case_summary(spark, base_dir)))
