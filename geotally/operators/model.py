@@ -28,7 +28,7 @@ CASE_DETAIL_COLUMNS = [
 ]
 
 # Text of an integer code: optional sign, then digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 # --- mobility feed ---------------------------------------------------------
