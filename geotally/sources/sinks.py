@@ -24,20 +24,34 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
+def table_location(spark: SparkSession, namespace: str, name: str) -> str:
+    """Folder of a stored table: ``<warehouse>/<namespace>.db/<name>``."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{namespace}.db/{name}"
+
+
 def write_table(df: DataFrame, namespace: str, name: str,
                 schema: StructType | str | None = None) -> DataFrame:
     """Replace table ``namespace.name`` with ``df`` and return the stored table.
 
-    With ``schema`` the rows are first conformed to the declared schema
-    (column order, types and nullability), failing on a mismatch.
+    The rows are written as Parquet to the table's folder, replacing what
+    was there, and the table is registered over that folder.  Because the
+    catalog entry only points at the folder, a rerun in a new session
+    (whose catalog may not know the table) replaces the same data instead
+    of failing or adding a second copy.  With ``schema`` the rows are first
+    conformed to the declared schema (column order, types and
+    nullability), failing on a mismatch.
     """
     spark = df.sparkSession
     if schema is not None:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         df = df.to(schema)
+    location = table_location(spark, namespace, name)
+    df.write.mode("overwrite").parquet(location)
     ident = f"`{namespace}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(ident)
+    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+    spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
     return spark.table(ident)
 
 
