@@ -173,7 +173,8 @@ def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, b
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(state_folder))
 
 
-def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int = 30) -> DataFrame:
+def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int = 30,
+                       folder: str | None = None) -> DataFrame:
     """Apply case reports in publication-day batches as upserts into a stored current-state table.
 
     A batch is the rows published on one UTC calendar day; batches are
@@ -181,9 +182,10 @@ def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int
     Because the winning version of a (place, date) report does not depend
     on arrival order, grouping batches into commits does not change the
     result.  Each commit records its days; a restart skips recorded days,
-    and re-applying a day already merged changes nothing.
+    and re-applying a day already merged changes nothing.  State and
+    commit log live under ``folder`` (by default the job's shared folder).
     """
-    folder = job_folder(spark, base_dir, "case_merge")
+    folder = folder or job_folder(spark, base_dir, "case_merge")
     state, log_folder = f"{folder}/state", f"{folder}/commits"
     cases = feeds.case_summary(spark, base_dir).withColumn("_day", utc_day(F.col("last_update")))
     # The batch calendar: one row per publication day.
