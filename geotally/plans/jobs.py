@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geotally.functions.dates import utc_day
 from geotally.operators import timeseries as T
 from geotally.plans import model as PM
-from geotally.session import job_folder, namespace_for
+from geotally.session import job_folder, namespace_for, path_exists
 from geotally.sources import feeds
 from geotally.sources.feeds import CASE_COLUMNS
 from geotally.sources.sinks import create_namespace, publish_view, run_stamp
@@ -154,7 +154,7 @@ def _committed_days(spark: SparkSession, log_folder: str) -> set:
 
 
 def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, batch: DataFrame,
-                  has_state: bool) -> None:
+                  has_state: bool | None = None) -> None:
     """Merge ``batch`` into the date-partitioned state, rewriting only the dates it touches.
 
     The merged partitions are computed into a staging folder first and then
@@ -163,6 +163,8 @@ def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, b
     same partitions.
     """
     rows = batch.select(*CASE_COLUMNS)
+    if has_state is None:
+        has_state = path_exists(spark, state_folder)
     if has_state:
         touched = batch.select("date").distinct()
         old = spark.read.parquet(state_folder).join(touched, "date", "left_semi")
@@ -192,13 +194,11 @@ def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int
     days = sorted(r._day for r in cases.select("_day").distinct().collect())
     done = _committed_days(spark, log_folder)
     pending = [d for d in days if d not in done]
-    has_state = bool(done)
     for start in range(0, len(pending), days_per_commit):
         chunk = pending[start:start + days_per_commit]
         commit_id = f"{chunk[0].isoformat()}_{chunk[-1].isoformat()}"
         batch = cases.where(F.col("_day").isin(chunk))
-        upsert_latest(spark, state, f"{folder}/staging/{commit_id}", batch, has_state)
-        has_state = True
+        upsert_latest(spark, state, f"{folder}/staging/{commit_id}", batch)
         spark.createDataFrame([(commit_id, d) for d in chunk], "commit_id string, day date") \
             .coalesce(1).write.mode("append").json(log_folder)
         log.info("committed case batches %s", commit_id)
