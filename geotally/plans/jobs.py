@@ -157,22 +157,25 @@ def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, b
                   has_state: bool | None = None) -> None:
     """Merge ``batch`` into the date-partitioned state, rewriting only the dates it touches.
 
-    The merged partitions are computed into a staging folder first and then
-    swapped in by dynamic partition overwrite, so the state is never
-    overwritten while it is being read, and a retried merge recomputes the
-    same partitions.
+    The merged partitions are first computed into ``staging_folder`` (one
+    per commit) and then swapped in by dynamic partition overwrite, so the
+    state is never overwritten while it is being read.  A retry after a
+    stop during the swap finds the finished staging result and only redoes
+    the swap; recomputing would read partly replaced state.
     """
-    rows = batch.select(*CASE_COLUMNS)
-    if has_state is None:
-        has_state = path_exists(spark, state_folder)
-    if has_state:
-        touched = batch.select("date").distinct()
-        old = spark.read.parquet(state_folder).join(touched, "date", "left_semi")
-        rows = rows.unionByName(old.select(*CASE_COLUMNS))
-    merged = T.latest_case_restatement(rows)
-    merged.write.mode("overwrite").partitionBy("date").parquet(staging_folder)
-    (spark.read.parquet(staging_folder).select(*CASE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(state_folder))
+    if not path_exists(spark, f"{staging_folder}/_SUCCESS"):
+        rows = batch.select(*CASE_COLUMNS)
+        if has_state is None:
+            has_state = path_exists(spark, state_folder)
+        if has_state:
+            touched = batch.select("date").distinct()
+            old = spark.read.parquet(state_folder).join(touched, "date", "left_semi")
+            rows = rows.unionByName(old.select(*CASE_COLUMNS))
+        merged = T.latest_case_restatement(rows)
+        merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(staging_folder)
+    (spark.read.parquet(staging_folder).select(*CASE_COLUMNS).repartition("date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(state_folder))
 
 
 def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int = 30,
