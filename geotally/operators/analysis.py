@@ -38,51 +38,62 @@ def _mean(total: Column, count: Column) -> Column:
 
 
 # --- fact partials ---------------------------------------------------------
+#
+# Each feed is scanned once: rows are summed per (place columns, date), and
+# both the fact side (by place key) and the dimension side (distinct place
+# columns) are read from that one partial aggregate, whose exchange Spark
+# reuses for both branches.
+
+CASE_PLACE_COLUMNS = ["province_state", "country_region"]
+MOBILITY_PLACE_COLUMNS = ["country_region_code", "sub_region_1", "sub_region_2", "country_region"]
+
 
 def case_partials(cases: DataFrame, measures: list[str] = CASE_MEASURES) -> DataFrame:
-    """Sum of each case measure per (place key, date); keyless rows dropped."""
+    """Sum of each case measure per (province, country, date), with the place key.
+
+    Rows without a country have no key and are dropped; the filter reaches
+    the Parquet scan.
+    """
     return (
-        cases.select(case_key_text().alias(KEY), "date", *measures)
-        .where(F.col(KEY).isNotNull())
-        .groupBy(KEY, "date")
+        cases.where(F.col("country_region").isNotNull())
+        .groupBy(*CASE_PLACE_COLUMNS, "date")
         .agg(*[F.sum(m).alias(m) for m in measures])
+        .withColumn(KEY, case_key_text())
     )
 
 
 def mobility_partials(mobility: DataFrame, measures: list[str] = MOBILITY_SHORT_MEASURES) -> DataFrame:
-    """Sum and count of each mobility measure per (place key, date)."""
+    """Sum and count of each mobility measure per (place columns, date), with the place key."""
     raw = dict((short, long) for long, short in MOBILITY_MEASURES)
     aggs = []
     for m in measures:
         aggs += [F.sum(raw[m]).alias(f"{m}_sum"), F.count(raw[m]).alias(f"{m}_n")]
     return (
-        mobility.select(mobility_key_text().alias(KEY), "date", *[raw[m] for m in measures])
-        .where(F.col(KEY).isNotNull())
-        .groupBy(KEY, "date")
+        mobility.where(F.col("country_region").isNotNull())
+        .groupBy(*MOBILITY_PLACE_COLUMNS, "date")
         .agg(*aggs)
+        .withColumn(KEY, mobility_key_text())
     )
 
 
+def _fact(partials: DataFrame, measures: list[str]) -> DataFrame:
+    return partials.select(KEY, "date", *measures)
+
+
 # --- dimensions as multiplicities ------------------------------------------
 
-def case_dim_rows(cases: DataFrame) -> DataFrame:
+def case_dim_rows(partials: DataFrame) -> DataFrame:
     """Distinct (place key, province, cleaned country): clean_case_locations by key."""
     return (
-        cases.select(case_key_text().alias(KEY), "province_state", "country_region")
-        .where(F.col(KEY).isNotNull())
+        partials.select(KEY, *CASE_PLACE_COLUMNS)
         .distinct()
         .withColumn("country_region", rename_us(F.col("country_region")))
     )
 
 
-def mobility_dim_rows(mobility: DataFrame) -> DataFrame:
+def mobility_dim_rows(partials: DataFrame) -> DataFrame:
     """Distinct (place key, code, regions, country): the location dimension by key."""
-    return (
-        mobility.select(mobility_key_text().alias(KEY), "country_region_code", "sub_region_1",
-                        "sub_region_2", "country_region")
-        .where(F.col(KEY).isNotNull())
-        .distinct()
-    )
+    return partials.select(KEY, *MOBILITY_PLACE_COLUMNS).distinct()
 
 
 def multiplicity(dim_rows: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -90,6 +101,10 @@ def multiplicity(dim_rows: DataFrame, group_cols: list[str]) -> DataFrame:
     return dim_rows.groupBy(KEY, *group_cols).agg(F.count(F.lit(1)).alias(MULT))
 
 
+def _partial_columns(measures: list[str]) -> list[str]:
+    return [c for m in measures for c in (f"{m}_sum", f"{m}_n")]
+
+
 def _sum_repeated(measures: list[str]) -> list[Column]:
     return [F.sum(F.col(m) * F.col(MULT)).alias(m) for m in measures]
 
@@ -105,9 +120,10 @@ def _mean_repeated(measures: list[str]) -> list[Column]:
 
 def world_case_totals(cases: DataFrame) -> DataFrame:
     """Per (date, cleaned country): sums of the four case measures over joined facts."""
-    dims = multiplicity(case_dim_rows(cases), ["country_region"])
+    partials = case_partials(cases)
+    dims = multiplicity(case_dim_rows(partials), ["country_region"])
     return (
-        case_partials(cases).join(dims, KEY)
+        _fact(partials, CASE_MEASURES).join(dims, KEY)
         .groupBy("date", "country_region")
         .agg(*_sum_repeated(CASE_MEASURES))
     )
@@ -115,15 +131,17 @@ def world_case_totals(cases: DataFrame) -> DataFrame:
 
 def country_case_totals(cases: DataFrame, country: str = "United States") -> DataFrame:
     """Per date: case sums of places whose cleaned country equals ``country``."""
-    dims = multiplicity(case_dim_rows(cases).where(F.col("country_region") == country), [])
-    return case_partials(cases).join(dims, KEY).groupBy("date").agg(*_sum_repeated(CASE_MEASURES))
+    partials = case_partials(cases)
+    dims = multiplicity(case_dim_rows(partials).where(F.col("country_region") == country), [])
+    return _fact(partials, CASE_MEASURES).join(dims, KEY).groupBy("date").agg(*_sum_repeated(CASE_MEASURES))
 
 
 def state_label_case_totals(cases: DataFrame, state: str = "Texas", code: str = "TX") -> DataFrame:
     """Per date: case sums of places whose unsplit label is ``state`` or contains ``code``."""
     label = F.col("province_state")
-    dims = multiplicity(case_dim_rows(cases).where((label == state) | label.contains(code)), [])
-    return case_partials(cases).join(dims, KEY).groupBy("date").agg(*_sum_repeated(CASE_MEASURES))
+    partials = case_partials(cases)
+    dims = multiplicity(case_dim_rows(partials).where((label == state) | label.contains(code)), [])
+    return _fact(partials, CASE_MEASURES).join(dims, KEY).groupBy("date").agg(*_sum_repeated(CASE_MEASURES))
 
 
 # --- worldwide mobility means ----------------------------------------------
@@ -132,9 +150,10 @@ def world_mobility_means(mobility: DataFrame, by_code: bool = False,
                          measures: list[str] = MOBILITY_SHORT_MEASURES) -> DataFrame:
     """Per (date[, code], country): mobility means over joined facts, all grains mixed."""
     groups = (["country_region_code"] if by_code else []) + ["country_region"]
-    dims = multiplicity(mobility_dim_rows(mobility), groups)
+    partials = mobility_partials(mobility, measures)
+    dims = multiplicity(mobility_dim_rows(partials), groups)
     return (
-        mobility_partials(mobility, measures).join(dims, KEY)
+        _fact(partials, _partial_columns(measures)).join(dims, KEY)
         .groupBy("date", *groups)
         .agg(*_mean_repeated(measures))
     )
@@ -142,19 +161,21 @@ def world_mobility_means(mobility: DataFrame, by_code: bool = False,
 
 def country_mobility_means(mobility: DataFrame, code: str = "US") -> DataFrame:
     """Per date: mobility means over places whose country code equals ``code``."""
-    dims = multiplicity(mobility_dim_rows(mobility).where(F.col("country_region_code") == code), [])
+    partials = mobility_partials(mobility)
+    dims = multiplicity(mobility_dim_rows(partials).where(F.col("country_region_code") == code), [])
     return (
-        mobility_partials(mobility).join(dims, KEY)
+        _fact(partials, _partial_columns(MOBILITY_SHORT_MEASURES)).join(dims, KEY)
         .groupBy("date").agg(*_mean_repeated(MOBILITY_SHORT_MEASURES))
     )
 
 
 def region_mobility_means(mobility: DataFrame, region: str = "Texas") -> DataFrame:
     """Per (date, country) among places with ``sub_region_1 == region``; country dropped."""
-    dims = multiplicity(mobility_dim_rows(mobility).where(F.col("sub_region_1") == region),
+    partials = mobility_partials(mobility)
+    dims = multiplicity(mobility_dim_rows(partials).where(F.col("sub_region_1") == region),
                         ["country_region"])
     return (
-        mobility_partials(mobility).join(dims, KEY)
+        _fact(partials, _partial_columns(MOBILITY_SHORT_MEASURES)).join(dims, KEY)
         .groupBy("date", "country_region")
         .agg(*_mean_repeated(MOBILITY_SHORT_MEASURES))
         .drop("country_region")
@@ -188,16 +209,17 @@ def state_totals_covered_by_county_feed(cases: DataFrame, county: DataFrame,
                                         codes: DataFrame) -> DataFrame:
     """Per (date, state) worldwide-feed sums of confirmed and deaths for US places,
     kept where the county feed has a row for the same date and state name."""
+    partials = case_partials(cases, ["confirmed", "deaths"])
     us_dims = (
-        cases.where(F.col("country_region") == "US")
-        .select(case_key_text().alias(KEY), "province_state")
+        partials.where(F.col("country_region") == "US")
+        .select(KEY, "province_state")
         .distinct()
     )
     split = split_county_label(us_dims, "province_state", codes).select(
         KEY, F.col("province_state").alias("state"))
     dims = multiplicity(split, ["state"])
     totals = (
-        case_partials(cases, ["confirmed", "deaths"]).join(dims, KEY)
+        _fact(partials, ["confirmed", "deaths"]).join(dims, KEY)
         .groupBy("date", "state")
         .agg(*_sum_repeated(["confirmed", "deaths"]))
     )
