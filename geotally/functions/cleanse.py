@@ -1,7 +1,11 @@
 """Name cleansers that make the feeds joinable by place name.
 
 All three are column expressions or a join to the small state-code lookup,
-so they run inside generated JVM code with no Python worker.
+so they run inside generated JVM code with no Python worker.  The lookup
+join carries no hint: the planner broadcasts the lookup when its size
+estimate (from the file size) is below the broadcast threshold, which a
+table of two-letter codes always is, and falls back to a shuffle join
+otherwise.
 """
 
 from __future__ import annotations
@@ -9,12 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.session import bounded_broadcast
-
-# The state-code lookup holds one row per two-letter US code (states, DC,
-# territories and NA); anything near this bound means the wrong table.
-STATE_CODES_MAX_ROWS = 1000
-
 # The only country spelling the worldwide case feed renames.
 US_SHORT = "US"
 US_LONG = "United States"
@@ -34,17 +32,14 @@ def rename_us(column: Column) -> Column:
 
 
 def _lookup(codes: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        codes.select(F.col("code").alias("_lookup_code"), F.col("name").alias("_lookup_name")),
-        STATE_CODES_MAX_ROWS,
-    )
+    return codes.select(F.col("code").alias("_lookup_code"), F.col("name").alias("_lookup_name"))
 
 
 def with_state_name(df: DataFrame, code_col: str, codes: DataFrame, out_col: str) -> DataFrame:
     """Add ``out_col``: the name ``codes`` gives ``code_col``, exact match, null on a miss.
 
-    A left join to the broadcast lookup; codes are unique, so no row is
-    repeated and row order and count are kept.
+    A left join to the lookup; codes are unique, so no row is repeated
+    and the row count is kept.
     """
     joined = df.join(_lookup(codes), F.col(code_col) == F.col("_lookup_code"), "left")
     return joined.withColumn(out_col, F.col("_lookup_name")).drop("_lookup_code", "_lookup_name")

@@ -39,10 +39,10 @@ def _mean(total: Column, count: Column) -> Column:
 
 # --- fact partials ---------------------------------------------------------
 #
-# Each feed is scanned once: rows are summed per (place columns, date), and
-# both the fact side (by place key) and the dimension side (distinct place
-# columns) are read from that one partial aggregate, whose exchange Spark
-# reuses for both branches.
+# Case rows are summed per (province, country, date) before the join:
+# counties share their state's key and restatements repeat a day, so this
+# shrinks the fact side before any shuffle.  The dimension side reads only
+# the place columns.
 
 CASE_PLACE_COLUMNS = ["province_state", "country_region"]
 MOBILITY_PLACE_COLUMNS = ["country_region_code", "sub_region_1", "sub_region_2", "country_region"]
@@ -62,16 +62,25 @@ def case_partials(cases: DataFrame, measures: list[str] = CASE_MEASURES) -> Data
     )
 
 
-def mobility_partials(mobility: DataFrame, measures: list[str] = MOBILITY_SHORT_MEASURES) -> DataFrame:
-    """Sum and count of each mobility measure per (place columns, date), with the place key."""
+def mobility_facts(mobility: DataFrame, measures: list[str] = MOBILITY_SHORT_MEASURES) -> DataFrame:
+    """Keyed mobility rows with their measures, not pre-aggregated.
+
+    Mobility rows are about one per place and day, so summing per place
+    and day would not shrink them; they go straight into the join, whose
+    dimension side is small, and are aggregated after it.
+    """
     raw = dict((short, long) for long, short in MOBILITY_MEASURES)
-    aggs = []
-    for m in measures:
-        aggs += [F.sum(raw[m]).alias(f"{m}_sum"), F.count(raw[m]).alias(f"{m}_n")]
     return (
         mobility.where(F.col("country_region").isNotNull())
-        .groupBy(*MOBILITY_PLACE_COLUMNS, "date")
-        .agg(*aggs)
+        .select(mobility_key_text().alias(KEY), "date", *[F.col(raw[m]).alias(m) for m in measures])
+    )
+
+
+def mobility_places(mobility: DataFrame) -> DataFrame:
+    """Distinct mobility place columns with their key, from a narrow scan."""
+    return (
+        mobility.where(F.col("country_region").isNotNull())
+        .select(*MOBILITY_PLACE_COLUMNS).distinct()
         .withColumn(KEY, mobility_key_text())
     )
 
@@ -91,9 +100,9 @@ def case_dim_rows(partials: DataFrame) -> DataFrame:
     )
 
 
-def mobility_dim_rows(partials: DataFrame) -> DataFrame:
+def mobility_dim_rows(places: DataFrame) -> DataFrame:
     """Distinct (place key, code, regions, country): the location dimension by key."""
-    return partials.select(KEY, *MOBILITY_PLACE_COLUMNS).distinct()
+    return places.select(KEY, *MOBILITY_PLACE_COLUMNS)
 
 
 def multiplicity(dim_rows: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -101,17 +110,14 @@ def multiplicity(dim_rows: DataFrame, group_cols: list[str]) -> DataFrame:
     return dim_rows.groupBy(KEY, *group_cols).agg(F.count(F.lit(1)).alias(MULT))
 
 
-def _partial_columns(measures: list[str]) -> list[str]:
-    return [c for m in measures for c in (f"{m}_sum", f"{m}_n")]
-
-
 def _sum_repeated(measures: list[str]) -> list[Column]:
     return [F.sum(F.col(m) * F.col(MULT)).alias(m) for m in measures]
 
 
 def _mean_repeated(measures: list[str]) -> list[Column]:
+    """Means over fact rows each repeated once per dimension row (``MULT`` times)."""
     return [
-        _mean(F.sum(F.col(f"{m}_sum") * F.col(MULT)), F.sum(F.col(f"{m}_n") * F.col(MULT))).alias(m)
+        _mean(F.sum(F.col(m) * F.col(MULT)), F.sum(F.when(F.col(m).isNotNull(), F.col(MULT)))).alias(m)
         for m in measures
     ]
 
@@ -150,10 +156,9 @@ def world_mobility_means(mobility: DataFrame, by_code: bool = False,
                          measures: list[str] = MOBILITY_SHORT_MEASURES) -> DataFrame:
     """Per (date[, code], country): mobility means over joined facts, all grains mixed."""
     groups = (["country_region_code"] if by_code else []) + ["country_region"]
-    partials = mobility_partials(mobility, measures)
-    dims = multiplicity(mobility_dim_rows(partials), groups)
+    dims = multiplicity(mobility_dim_rows(mobility_places(mobility)), groups)
     return (
-        _fact(partials, _partial_columns(measures)).join(dims, KEY)
+        mobility_facts(mobility, measures).join(dims, KEY)
         .groupBy("date", *groups)
         .agg(*_mean_repeated(measures))
     )
@@ -161,21 +166,20 @@ def world_mobility_means(mobility: DataFrame, by_code: bool = False,
 
 def country_mobility_means(mobility: DataFrame, code: str = "US") -> DataFrame:
     """Per date: mobility means over places whose country code equals ``code``."""
-    partials = mobility_partials(mobility)
-    dims = multiplicity(mobility_dim_rows(partials).where(F.col("country_region_code") == code), [])
+    places = mobility_places(mobility.where(F.col("country_region_code") == code))
+    dims = multiplicity(mobility_dim_rows(places), [])
     return (
-        _fact(partials, _partial_columns(MOBILITY_SHORT_MEASURES)).join(dims, KEY)
+        mobility_facts(mobility).join(dims, KEY)
         .groupBy("date").agg(*_mean_repeated(MOBILITY_SHORT_MEASURES))
     )
 
 
 def region_mobility_means(mobility: DataFrame, region: str = "Texas") -> DataFrame:
     """Per (date, country) among places with ``sub_region_1 == region``; country dropped."""
-    partials = mobility_partials(mobility)
-    dims = multiplicity(mobility_dim_rows(partials).where(F.col("sub_region_1") == region),
-                        ["country_region"])
+    places = mobility_places(mobility.where(F.col("sub_region_1") == region))
+    dims = multiplicity(mobility_dim_rows(places), ["country_region"])
     return (
-        _fact(partials, _partial_columns(MOBILITY_SHORT_MEASURES)).join(dims, KEY)
+        mobility_facts(mobility).join(dims, KEY)
         .groupBy("date", "country_region")
         .agg(*_mean_repeated(MOBILITY_SHORT_MEASURES))
         .drop("country_region")

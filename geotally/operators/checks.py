@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.functions.cleanse import STATE_CODES_MAX_ROWS, rename_us
+from geotally.functions.cleanse import rename_us
 from geotally.functions.dates import utc_midnight
 from geotally.functions.keys import case_key_text, farm_fingerprint, mobility_key_text
 from geotally.operators.model import strict_integer
-from geotally.session import bounded_broadcast
 from geotally.sources.feeds import MOBILITY_MEASURES, MOBILITY_SHORT_MEASURES
 
 
@@ -139,8 +138,7 @@ def validate_case_feed(cases: DataFrame) -> DataFrame:
 
 def validate_county_feed(county: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per (county row, rule it breaks)."""
-    known = bounded_broadcast(codes.select(F.col("code").alias("_code"), F.lit(True).alias("_known")),
-                              STATE_CODES_MAX_ROWS)
+    known = codes.select(F.col("code").alias("_code"), F.lit(True).alias("_known"))
     flagged = county.join(known, F.col("state") == F.col("_code"), "left")
     code = F.col("county_fips_code")
     checks = [

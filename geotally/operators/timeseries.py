@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.functions.cleanse import STATE_CODES_MAX_ROWS, rename_us
-from geotally.session import bounded_broadcast
+from geotally.functions.cleanse import rename_us
 from geotally.sources.feeds import CASE_COLUMNS, MOBILITY_MEASURES, MOBILITY_SHORT_MEASURES
 
 CASE_PLACE = ["province_state", "country_region", "admin2"]
@@ -188,8 +187,7 @@ def top_growth_countries(latest: DataFrame, last_date: Column, k: int = 10, wind
 
 def state_daily_rank(county: DataFrame, codes: DataFrame) -> DataFrame:
     """Per (date, state name): confirmed sum and its competition rank that day."""
-    lookup = bounded_broadcast(codes.select(F.col("code").alias("state"), F.col("name").alias("_name")),
-                               STATE_CODES_MAX_ROWS)
+    lookup = codes.select(F.col("code").alias("state"), F.col("name").alias("_name"))
     named = county.distinct().join(lookup, "state")
     sums = named.groupBy("date", F.col("_name").alias("state")).agg(
         F.sum("confirmed_cases").alias("confirmed"))

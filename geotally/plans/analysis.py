@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geotally.operators import analysis as A
+from geotally.operators import reconcile as R
+from geotally.operators import timeseries as T
 from geotally.sources import feeds
 from geotally.sources.feeds import CASE_MEASURES, MOBILITY_SHORT_MEASURES
 
@@ -115,3 +117,15 @@ def state_counties_top(spark: SparkSession, base_dir: str, state: str = "Texas",
                        limit: int = 12) -> DataFrame:
     """Top county rows of one state."""
     return A.top_by_date(state_counties(spark, base_dir, state), ["county", "confirmed", "deaths"], limit)
+
+
+def state_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each US state's daily confirmed totals from the worldwide feed beside the county feed's."""
+    return R.state_feed_reconciliation(feeds.case_summary(spark, base_dir), feeds.county_summary(spark, base_dir),
+                                       feeds.state_codes(spark, base_dir))
+
+
+def county_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each US county's daily confirmed totals from both feeds, by county code."""
+    return R.county_feed_reconciliation(T.latest_case_restatement(feeds.case_summary(spark, base_dir)),
+                                        feeds.county_summary(spark, base_dir))

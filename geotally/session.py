@@ -80,19 +80,6 @@ def job_folder(spark: SparkSession, base_dir: str, job: str) -> str:
     return f"{shared_root(spark)}/{namespace_for(base_dir)}/{job}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted and the planner (with
-    adaptive execution) chooses a shuffle join instead.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
