@@ -19,7 +19,8 @@ from geotally.operators import timeseries as T
 from geotally.plans import model as PM
 from geotally.session import job_folder, namespace_for, path_exists
 from geotally.sources import feeds
-from geotally.sources.feeds import CASE_COLUMNS
+from geotally.sources.feeds import CASE_COLUMNS, CASE_SCHEMA
+from geotally.streaming.progress import add_marker, list_markers
 from geotally.sources.sinks import create_namespace, publish_view, run_stamp
 
 log = logging.getLogger(__name__)
@@ -143,16 +144,6 @@ def write_partitioned_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- day-by-day upsert ---------------------------------------------------------
 
-def _committed_days(spark: SparkSession, log_folder: str) -> set:
-    try:
-        rows = spark.read.schema("commit_id string, day date").json(log_folder).select("day").distinct().collect()
-    except Exception as exc:  # no commit yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return set()
-        raise
-    return {r.day for r in rows}
-
-
 def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, batch: DataFrame,
                   has_state: bool | None = None) -> None:
     """Merge ``batch`` into the date-partitioned state, rewriting only the dates it touches.
@@ -169,11 +160,11 @@ def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, b
             has_state = path_exists(spark, state_folder)
         if has_state:
             touched = batch.select("date").distinct()
-            old = spark.read.parquet(state_folder).join(touched, "date", "left_semi")
+            old = spark.read.schema(CASE_SCHEMA).parquet(state_folder).join(touched, "date", "left_semi")
             rows = rows.unionByName(old.select(*CASE_COLUMNS))
         merged = T.latest_case_restatement(rows)
         merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(staging_folder)
-    (spark.read.parquet(staging_folder).select(*CASE_COLUMNS).repartition("date")
+    (spark.read.schema(CASE_SCHEMA).parquet(staging_folder).select(*CASE_COLUMNS).repartition("date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(state_folder))
 
@@ -191,18 +182,20 @@ def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int
     commit log live under ``folder`` (by default the job's shared folder).
     """
     folder = folder or job_folder(spark, base_dir, "case_merge")
-    state, log_folder = f"{folder}/state", f"{folder}/commits"
+    state, log_folder = f"{folder}/state", f"{folder}/committed_days"
     cases = feeds.case_summary(spark, base_dir).withColumn("_day", utc_day(F.col("last_update")))
     # The batch calendar: one row per publication day.
     days = sorted(r._day for r in cases.select("_day").distinct().collect())
-    done = _committed_days(spark, log_folder)
-    pending = [d for d in days if d not in done]
+    done = set(list_markers(spark, log_folder))
+    pending = [d for d in days if d.isoformat() not in done]
     for start in range(0, len(pending), days_per_commit):
         chunk = pending[start:start + days_per_commit]
         commit_id = f"{chunk[0].isoformat()}_{chunk[-1].isoformat()}"
         batch = cases.where(F.col("_day").isin(chunk))
         upsert_latest(spark, state, f"{folder}/staging/{commit_id}", batch)
-        spark.createDataFrame([(commit_id, d) for d in chunk], "commit_id string, day date") \
-            .coalesce(1).write.mode("append").json(log_folder)
+        for day in chunk:
+            add_marker(spark, log_folder, day.isoformat())
         log.info("committed case batches %s", commit_id)
-    return spark.read.parquet(state).select(*CASE_COLUMNS)
+    if not path_exists(spark, state):
+        return spark.createDataFrame([], CASE_SCHEMA)
+    return spark.read.schema(CASE_SCHEMA).parquet(state).select(*CASE_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions.dates import utc_midnight
 from geotally.plans.jobs import upsert_latest
+from geotally.session import path_exists
 from geotally.sources.feeds import CASE_SCHEMA
 from geotally.streaming.progress import committed, read_progress, record_progress, write_batch_partition
 
@@ -37,14 +38,12 @@ def case_report_stream(spark: SparkSession, landing: str, folder: str, lateness_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        done = read_progress(session, progress)
-        if done.where(F.col("batch_id") == batch_id).limit(1).count():
+        if batch_id in read_progress(session, progress):
             return
         flagged = batch.withColumn("_late", is_late(lateness_days))
         write_batch_partition(flagged.where("_late").drop("_late"), f"{folder}/late", batch_id)
         kept = flagged.where(~F.col("_late")).drop("_late")
-        if kept.limit(1).count():
-            upsert_latest(session, f"{folder}/state", f"{folder}/staging/{batch_id}", kept)
+        upsert_latest(session, f"{folder}/state", f"{folder}/staging/{batch_id}", kept)
         record_progress(session, progress, batch_id, None)
 
     query = (case_stream(spark, landing).writeStream.foreachBatch(handle)
@@ -56,13 +55,8 @@ def case_report_stream(spark: SparkSession, landing: str, folder: str, lateness_
 
 def case_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per (country, date): confirmed and deaths over the kept latest versions, and places."""
-    try:
-        state = spark.read.parquet(f"{folder}/state")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame(
-                [], "country_region string, date date, confirmed bigint, deaths bigint, places bigint")
-        raise
+    state = spark.read.schema(CASE_SCHEMA).parquet(f"{folder}/state") \
+        if path_exists(spark, f"{folder}/state") else spark.createDataFrame([], CASE_SCHEMA)
     return state.groupBy("country_region", "date").agg(
         F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"),
         F.count(F.lit(1)).alias("places"))
@@ -70,4 +64,4 @@ def case_report_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports the stream ignored as late."""
-    return committed(spark, f"{folder}/late", f"{folder}/progress")
+    return committed(spark, f"{folder}/late", f"{folder}/progress", CASE_SCHEMA)

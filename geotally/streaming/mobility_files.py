@@ -19,6 +19,10 @@ from geotally.sources import csv_lines
 from geotally.streaming.progress import committed, read_progress, record_progress, write_batch_partition
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+PARTIAL_SCHEMA = ("country_region string, date date, w_sum bigint, w_n bigint, r_sum bigint, r_n bigint, "
+                  "lines bigint")
+LATE_SCHEMA = ("file_name string, line_no bigint, country_region string, date date, workplaces bigint, "
+               "residential bigint")
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -71,9 +75,10 @@ def daily_country_stream(spark: SparkSession, landing: str, folder: str, delay_d
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         done = read_progress(session, progress)
-        if done.where(F.col("batch_id") == batch_id).limit(1).count():
+        if batch_id in done:
             return
-        prior = done.where(F.col("batch_id") < batch_id).agg(F.max("max_date")).first()[0]
+        earlier = [d for b, d in done.items() if b < batch_id and d is not None]
+        prior = max(earlier) if earlier else None
         rows = csv_lines.accepted_rows(batch).select(
             "file_name", "line_no", "country_region", "date",
             F.col("workplaces_percent_change_from_baseline").alias("workplaces"),
@@ -83,7 +88,8 @@ def daily_country_stream(spark: SparkSession, landing: str, folder: str, delay_d
             late = F.col("date") < F.lit(watermark)
         else:
             late = F.lit(False)
-        rows = rows.withColumn("_late", late)
+        # The parsed batch feeds three outputs; keep it for the batch's duration.
+        rows = rows.withColumn("_late", late).persist()
         write_batch_partition(rows.where("_late").drop("_late"), f"{folder}/late", batch_id)
         partial = rows.where(~F.col("_late")).groupBy("country_region", "date").agg(
             F.sum("workplaces").alias("w_sum"), F.count("workplaces").alias("w_n"),
@@ -91,6 +97,7 @@ def daily_country_stream(spark: SparkSession, landing: str, folder: str, delay_d
             F.count(F.lit(1)).alias("lines"))
         write_batch_partition(partial, f"{folder}/partials", batch_id)
         record_progress(session, progress, batch_id, rows.agg(F.max("date")).first()[0])
+        rows.unpersist()
 
     _run(line_stream(spark, landing), handle, f"{folder}/checkpoint")
     return daily_country_result(spark, folder)
@@ -98,10 +105,7 @@ def daily_country_stream(spark: SparkSession, landing: str, folder: str, delay_d
 
 def daily_country_result(spark: SparkSession, folder: str) -> DataFrame:
     """The current result of :func:`daily_country_stream` from its committed partials."""
-    partials = committed(spark, f"{folder}/partials", f"{folder}/progress")
-    if partials is None:
-        return spark.createDataFrame(
-            [], "country_region string, date date, workplaces double, residential double, lines bigint")
+    partials = committed(spark, f"{folder}/partials", f"{folder}/progress", PARTIAL_SCHEMA)
     return partials.groupBy("country_region", "date").agg(
         F.try_divide(F.sum("w_sum").cast("double"), F.sum("w_n").cast("double")).alias("workplaces"),
         F.try_divide(F.sum("r_sum").cast("double"), F.sum("r_n").cast("double")).alias("residential"),
@@ -110,4 +114,4 @@ def daily_country_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the daily-country stream dropped as late."""
-    return committed(spark, f"{folder}/late", f"{folder}/progress")
+    return committed(spark, f"{folder}/late", f"{folder}/progress", LATE_SCHEMA)

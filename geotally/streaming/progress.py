@@ -1,18 +1,42 @@
-"""Idempotent micro-batch output for ``foreachBatch`` sinks.
+"""Idempotent micro-batch output and progress markers.
 
-A micro-batch may run more than once (a restart replays the batch that was
-in flight).  Its outputs are therefore written into a partition named by
-the batch id with dynamic partition overwrite, so a replay replaces
-rather than adds, and a small progress log records each finished batch;
-readers only trust partitions of batches in the log.
+A micro-batch (or a commit of a batch job) may run more than once: a
+restart replays the batch that was in flight.  Its outputs are therefore
+written into a partition named by the batch id with dynamic partition
+overwrite, so a replay replaces rather than adds, and a finished batch
+leaves a zero-length marker file whose name carries what later batches
+need (its id and greatest date).  Markers are created and listed through
+the Hadoop file system of the folder, so keeping progress costs no Spark
+job and works on any shared file system.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PROGRESS_SCHEMA = "batch_id bigint, max_date date"
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def add_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create the empty file ``folder/name`` (replacing one of the same name)."""
+    fs, path = _fs(spark, f"{folder}/{name}")
+    fs.create(path, True).close()
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder``; empty when it does not exist."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(n for n in names if not n.startswith((".", "_")))
 
 
 def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -22,33 +46,23 @@ def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(folder))
 
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
-def read_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Finished batches: (batch_id, max_date); empty before the first."""
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).json(folder).distinct()
-    except Exception as exc:
-        if _missing(exc):
-            return spark.createDataFrame([], PROGRESS_SCHEMA)
-        raise
+def record_progress(spark: SparkSession, folder: str, batch_id: int, max_date: dt.date | None) -> None:
+    """Mark ``batch_id`` finished, remembering the greatest date it saw."""
+    add_marker(spark, folder, f"{batch_id:012d}_{max_date.isoformat() if max_date else 'none'}")
 
 
-def record_progress(spark: SparkSession, folder: str, batch_id: int, max_date) -> None:
-    spark.createDataFrame([(batch_id, max_date)], PROGRESS_SCHEMA).coalesce(1) \
-        .write.mode("append").json(folder)
+def read_progress(spark: SparkSession, folder: str) -> dict[int, dt.date | None]:
+    """Finished batches and the greatest date each saw."""
+    done = {}
+    for name in list_markers(spark, folder):
+        batch, _, day = name.partition("_")
+        done[int(batch)] = None if day == "none" else dt.date.fromisoformat(day)
+    return done
 
 
-def committed(spark: SparkSession, data_folder: str, progress_folder: str) -> DataFrame:
-    """Rows of ``data_folder`` written by batches in the progress log."""
-    done = read_progress(spark, progress_folder).select("batch_id")
-    try:
-        data = spark.read.parquet(data_folder)
-    except Exception as exc:
-        if _missing(exc):
-            return None
-        raise
-    return data.join(done, "batch_id", "left_semi")
+def committed(spark: SparkSession, data_folder: str, progress_folder: str, schema: str) -> DataFrame:
+    """Rows of ``data_folder`` written by finished batches (replays of unfinished ones excluded)."""
+    done = sorted(read_progress(spark, progress_folder))
+    if not done or not list_markers(spark, data_folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(data_folder).where(F.col("batch_id").isin(done)).drop("batch_id")
