@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.cleanse import rename_us
+from geotally.operators.model import strict_integer
 from geotally.sources.feeds import CASE_COLUMNS, MOBILITY_MEASURES, MOBILITY_SHORT_MEASURES
 
 CASE_PLACE = ["province_state", "country_region", "admin2"]
@@ -289,3 +290,30 @@ def doubling_time(latest: DataFrame) -> DataFrame:
     """Per (country, date) with a positive total: days since the total was at most half."""
     totals = country_case_totals(latest).select("country_region", "date", "confirmed")
     return totals.groupBy("country_region").applyInPandas(_doubling_days, DOUBLING_SCHEMA)
+
+
+COUNTY_PLACE = ["state", "county_fips_code"]
+
+
+def county_daily_new_cases(county: DataFrame) -> DataFrame:
+    """Daily increments of the county feed per (state, integer county code).
+
+    Exact repeated rows count once.  A county code carried under two names
+    on one day sums both rows, as the state and national rollups do.  The
+    increment is against the county's previous reported day (not
+    necessarily the calendar day before); on its first day it is the total.
+    Statewide unallocated rows (code 0) are one place per state.
+    """
+    daily = (county.distinct()
+             .select("state", strict_integer(F.col("county_fips_code"), "county_fips_code").alias("county_fips_code"),
+                     "date", "confirmed_cases", "deaths")
+             .groupBy(*COUNTY_PLACE, "date")
+             .agg(F.sum("confirmed_cases").alias("confirmed_cases"), F.sum("deaths").alias("deaths")))
+    w = Window.partitionBy(*COUNTY_PLACE).orderBy("date")
+    first = F.lag("date").over(w).isNull()
+
+    def increment(c: str) -> Column:
+        return F.when(first, F.col(c)).otherwise(F.col(c) - F.lag(c).over(w))
+
+    return daily.select(*COUNTY_PLACE, "date", "confirmed_cases", "deaths",
+                        increment("confirmed_cases").alias("new_cases"), increment("deaths").alias("new_deaths"))

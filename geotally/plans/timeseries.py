@@ -100,3 +100,8 @@ def mobility_recovery_date(spark: SparkSession, base_dir: str) -> DataFrame:
 def doubling_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days each country's confirmed total took to double, per day."""
     return T.doubling_time(latest_case_restatement(spark, base_dir))
+
+
+def county_daily_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily increments of confirmed cases and deaths per county from the county feed."""
+    return T.county_daily_new_cases(feeds.county_summary(spark, base_dir))

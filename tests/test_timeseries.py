@@ -14,7 +14,7 @@ CASES = [
     "fill_missing_case_days", "location_coordinate_history", "missing_report_days",
     "case_fatality_ratio", "first_case_dates", "days_since_hundredth_case", "doubling_time",
     "top_growth_countries", "state_daily_rank", "case_hierarchy_rollup", "mobility_weekly_country",
-    "mobility_grain_rollup", "mobility_recovery_date",
+    "mobility_grain_rollup", "mobility_recovery_date", "county_daily_new_cases",
 ]
 ORDERED = {"top_growth_countries"}
 
