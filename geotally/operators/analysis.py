@@ -7,14 +7,19 @@ Python hash, keeping every stage in generated JVM code.
 
 Two rewrites keep the plans cheap at scale without changing results:
 
-* the fact is summed per (place key, date) before the join, so a place
-  with many rows a day (counties sharing a province key, restatements,
-  repeats) shrinks to one row before any shuffle;
 * the dimension is reduced to (place key, group columns, multiplicity),
-  the number of its distinct rows that a fact row would be repeated over.
-  Sums over the joined rows are then ``sum(partial * multiplicity)`` and
-  means ``sum(partial_sum * m) / sum(partial_count * m)``, which is what a
-  join that repeats facts per dimension row computes.
+  the number of its distinct rows that a fact row would be repeated over,
+  read from a narrow scan of the place columns.  Sums over the joined
+  rows are then ``sum(value * multiplicity)`` and means
+  ``sum(value * m) / sum(m over non-null values)``, which is what a join
+  that repeats facts per dimension row computes;
+* case facts are summed per (province, country, date) before the join, so
+  counties sharing their state's key, restatements and repeats shrink to
+  one row per place and day before any shuffle.  Mobility rows are about
+  one per place and day already, so they go into the join unaggregated;
+  the small dimension side is broadcast at run time when its measured
+  size allows, and the per-(date, country) aggregate after the join is
+  combined map-side.
 
 Nulls are skipped by every sum and mean; a group with no values gives null.
 """
