@@ -162,9 +162,9 @@ def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, b
             touched = batch.select("date").distinct()
             old = spark.read.schema(CASE_SCHEMA).parquet(state_folder).join(touched, "date", "left_semi")
             rows = rows.unionByName(old.select(*CASE_COLUMNS))
-        merged = T.latest_case_restatement(rows)
-        merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(staging_folder)
-    (spark.read.schema(CASE_SCHEMA).parquet(staging_folder).select(*CASE_COLUMNS).repartition("date")
+        # Staging is read back whole, so it needs no date partitions.
+        T.latest_case_restatement(rows).write.mode("overwrite").parquet(staging_folder)
+    (spark.read.schema(CASE_SCHEMA).parquet(staging_folder).repartition("date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(state_folder))
 
