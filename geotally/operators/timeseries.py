@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.cleanse import rename_us
+from geotally.functions.dates import utc_day
 from geotally.operators.model import strict_integer
 from geotally.sources.feeds import CASE_COLUMNS, MOBILITY_MEASURES, MOBILITY_SHORT_MEASURES
 
@@ -317,3 +318,21 @@ def county_daily_new_cases(county: DataFrame) -> DataFrame:
 
     return daily.select(*COUNTY_PLACE, "date", "confirmed_cases", "deaths",
                         increment("confirmed_cases").alias("new_cases"), increment("deaths").alias("new_deaths"))
+
+
+def place_reporting_lag(cases: DataFrame, late_after_days: int = 14) -> DataFrame:
+    """Per case place: how many days after the reported day its reports are published.
+
+    The lag of a report is the UTC calendar day of last_update minus its
+    date, over every published version (repeats and restatements
+    included).  ``late_share`` is the share of reports published more
+    than ``late_after_days`` days after their date, which a stream with
+    that lateness would set aside.  Each group holds one place's reports,
+    bounded by its days times its restatements.
+    """
+    lag = F.datediff(utc_day(F.col("last_update")), F.col("date"))
+    return (cases.select(*CASE_PLACE, lag.alias("_lag"))
+            .groupBy(*CASE_PLACE)
+            .agg(F.count(F.lit(1)).alias("reports"), F.min("_lag").alias("min_lag_days"),
+                 F.median("_lag").alias("median_lag_days"), F.max("_lag").alias("max_lag_days"),
+                 F.avg(F.when(F.col("_lag") > late_after_days, 1.0).otherwise(0.0)).alias("late_share")))

@@ -129,3 +129,9 @@ def county_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each US county's daily confirmed totals from both feeds, by county code."""
     return R.county_feed_reconciliation(T.latest_case_restatement(feeds.case_summary(spark, base_dir)),
                                         feeds.county_summary(spark, base_dir))
+
+
+def state_mobility_vs_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each US state's daily workplace and residential mobility beside its county-feed confirmed total."""
+    return R.state_mobility_vs_cases(feeds.mobility_report(spark, base_dir), feeds.county_summary(spark, base_dir),
+                                     feeds.state_codes(spark, base_dir))

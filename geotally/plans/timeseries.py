@@ -105,3 +105,8 @@ def doubling_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_daily_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily increments of confirmed cases and deaths per county from the county feed."""
     return T.county_daily_new_cases(feeds.county_summary(spark, base_dir))
+
+
+def place_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per case place: publication delay of its reports in days."""
+    return T.place_reporting_lag(feeds.case_summary(spark, base_dir))
