@@ -249,7 +249,10 @@ def state_county_rows(county: DataFrame, codes: DataFrame, state: str = "Texas")
     """County feed rows of one state, named through the state and county dimensions.
 
     Not aggregated: each fact row appears once per matching dimension row,
-    so a county code with two names gives two rows.
+    so a county code with two names gives two rows.  The published query
+    also left-joins the worldwide feed's sums per date and county; that
+    side is unique on its key and none of its columns are returned, so the
+    join cannot change the rows and is left out.
     """
     fact = county.select(
         strict_integer(F.col("county_fips_code"), "county_fips_code").alias("county_fips_code"),
