@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from geotally.functions.cleanse import rename_us, split_county_label, with_state_name
 from geotally.functions.keys import case_key_text, mobility_key_text
 from geotally.operators.model import strict_integer
+from geotally.session import bounded_broadcast
 from geotally.sources.feeds import CASE_MEASURES, MOBILITY_MEASURES, MOBILITY_SHORT_MEASURES
 
 KEY = "_place_key"
@@ -110,9 +111,15 @@ def mobility_dim_rows(places: DataFrame) -> DataFrame:
     return places.select(KEY, *MOBILITY_PLACE_COLUMNS)
 
 
+# Most (place key, group) rows of a dimension that is broadcast to its
+# facts; at about 100 bytes a row this keeps the broadcast near 100 MB.
+DIMENSION_BROADCAST_ROWS = 1_000_000
+
+
 def multiplicity(dim_rows: DataFrame, group_cols: list[str]) -> DataFrame:
-    """(place key, group columns, number of dimension rows)."""
-    return dim_rows.groupBy(KEY, *group_cols).agg(F.count(F.lit(1)).alias(MULT))
+    """(place key, group columns, number of dimension rows), broadcast when counted small."""
+    counted = dim_rows.groupBy(KEY, *group_cols).agg(F.count(F.lit(1)).alias(MULT))
+    return bounded_broadcast(counted, DIMENSION_BROADCAST_ROWS)
 
 
 def _sum_repeated(measures: list[str]) -> list[Column]:

@@ -86,3 +86,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
+
+    Beyond the bound the frame is returned unhinted, and the planner (with
+    adaptive execution measuring the sides at run time) picks a shuffle
+    join.  The hint also keeps the planner from broadcasting the other,
+    larger side when a file-size estimate happens to fall under its
+    threshold.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
