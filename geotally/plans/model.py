@@ -12,6 +12,7 @@ pass over the feed and cuts lineage between steps.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,7 +185,7 @@ class CleanseStep:
     source_table: str
     output_table: str
     schema: str
-    transform: object  # callable(DataFrame, codes DataFrame) -> DataFrame
+    transform: Callable[[DataFrame, DataFrame], DataFrame]  # (dimension, state codes) -> cleaned
     trial_filter: str | None = None  # optional SQL predicate on the trial input
 
 
