@@ -10,20 +10,24 @@ length in parallel.
 
 from __future__ import annotations
 
+import itertools
 import os
-import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from geotally.llm.text import Memo, utf8
+from geotally.llm.text import chunked, learn, utf8
 
 #: A length that many documents share is numbered in so many parts.
 SPREAD = 1024
+STEP_BYTES, MOST_WORDS = 16 << 20, 600_000
+#: ASCII marks that never belong to a word; an apostrophe may.
+PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 def combinations(window: int) -> np.ndarray:
@@ -113,6 +117,57 @@ def places(packs: list[tuple[int, list[int]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
+class WordEncoder:
+    """Ids of many words from one call: a special token between them shows where each ends.
+
+    If the tokenizer parts punctuation from words and ignores case, forms of a
+    word that differ in these alone are encoded once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        special = {i: x.content.encode() for i, x in tokenizer.get_added_tokens_decoder().items()}
+        self.special = list(special.values())
+        self.mark, between = max(special.items(), default=(-1, b""))
+        self.between = between.decode()
+        self.known = {b"": b""}
+        self.splits = [*self.ids("Ab,.")] == [*self.ids("ab"), *self.ids(",.")]
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def core(self, word: bytes) -> bytes:
+        """The word without punctuation around it, or all of it where that isn't encoded apart."""
+        core = word.strip(PUNCTUATION)
+        if not core.isalnum():
+            text = core.decode("utf-8", "replace")
+            if not (text[:1].isalnum() and text[-1:].isalnum()):
+                return word
+        return core
+
+    def encode(self, words: Iterable[bytes]) -> None:
+        """Put the ids of new words into ``known``."""
+        words = list(words)
+        for at in range(0, len(words), 1000):
+            part = words[at: at + 1000]
+            ids = self.ids("".join([x.decode("utf-8", "replace") + self.between for x in part]))
+            ends, packed = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
+            self.known.update({w: packed[a + 4: b] for w, a, b in zip(part, [-4, *ends], ends, strict=False)})
+
+    def __call__(self, words: set[bytes]) -> dict[bytes, bytes]:
+        odd = {w for x in self.special for w in words if x in w} if self.special else words
+        plain = list(words - odd)
+        cores = list(map(self.core, plain)) if self.splits else plain
+        around = [w.partition(x)[::2] for w, x in zip(plain, cores, strict=True)]
+        lower = [x.lower() for x in cores] if self.splits else cores
+        if len(self.known) > MOST_WORDS:
+            self.known = {b"": b""}
+        self.encode({*lower, *itertools.chain.from_iterable(around)}.difference(self.known))
+        of = self.known.__getitem__
+        return ({w: self.ids(w.decode("utf-8", "replace")).tobytes() for w in odd}
+                | {w: of(a) + of(x) + of(b) for w, x, (a, b) in zip(plain, lower, around, strict=True)})
+
+
 def pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
     """``(doc_id, start, length, ids_crc32, doc_tokens)``: whole windows of a document and what is left.
 
@@ -121,22 +176,18 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFra
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_file(tokenizer)
-
-        def encode(word: bytes) -> bytes:
-            ids = encoder.encode(word.decode(), add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        memo, last = Memo(encode), struct.pack("<I", end_id)
+        encode, last = WordEncoder(Tokenizer.from_file(tokenizer)), np.array([end_id], "<u4").tobytes()
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
-                ids = b"".join(map(memo.__getitem__, text.split())) + last
-                for at in range(0, len(ids), 4 * window):
-                    part = ids[at: at + 4 * window]
-                    rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
+            rows, docs, texts = [], batch["doc_id"].to_pylist(), utf8(batch["text"])
+            for a, b in chunked(texts, STEP_BYTES):
+                words = [x.split() for x in texts[a:b]]
+                learn(known, {w for x in words for w in x}, encode)
+                for doc, own in zip(docs[a:b], words, strict=True):
+                    ids = b"".join(map(known.__getitem__, own)) + last
+                    for at in range(0, len(ids), 4 * window):
+                        part = ids[at: at + 4 * window]
+                        rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.text import chunked, utf8
+from geotally.llm.text import chunked, learn, utf8
 
 #: A space belongs to the word after it; no piece holds white space elsewhere.
 PRE_TOKEN = re.compile(r" ?\S+|\s")
@@ -28,7 +28,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = 10.0
 #: Ranks are damped by this many when scores are made from them.
 DAMPING = 100
-STEP_BYTES, MOST_WORDS = 4 << 20, 300_000
+STEP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -172,9 +172,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_co
             texts = utf8(batch[text_col])
             for a, b in chunked(texts, STEP_BYTES):
                 tokens = [pre_tokens(x) for x in texts[a:b]]
-                if len(known) > MOST_WORDS:
-                    known = {}
-                known |= encoder.encode({w for x in tokens for w in x}.difference(known))
+                learn(known, {w for x in tokens for w in x}, encoder.encode)
                 packed = [b"".join(map(known.__getitem__, x)) for x in tokens]
                 ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))

@@ -33,6 +33,16 @@ class Memo(dict):
         return value
 
 
+def learn(known: dict, words: set, compute: Callable[[set], dict], most: int = 600_000) -> None:
+    """Make ``known`` hold a value for all ``words``, working out new ones together.
+
+    A table that would exceed ``most`` entries starts afresh with these words.
+    """
+    if len(known) + len(words.difference(known)) > most:
+        known.clear()
+    known.update(compute(words.difference(known)))
+
+
 def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """Texts as UTF-8 bytes; a null text counts as empty."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]

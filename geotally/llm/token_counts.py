@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.pieces import MOST_WORDS, STEP_BYTES, Pieces, pre_tokens
-from geotally.llm.text import chunked, utf8
+from geotally.llm.pieces import STEP_BYTES, Pieces, pre_tokens
+from geotally.llm.text import chunked, learn, utf8
 
 
 def piece_counts(words: Iterable[str], pieces: Pieces) -> dict[str, int]:
@@ -56,9 +56,7 @@ def count_tokens(docs: DataFrame, pieces: Pieces, text_col: str = "text", count_
             texts, counts = utf8(batch[text_col]), []
             for a, b in chunked(texts, STEP_BYTES):
                 tokens = [pre_tokens(x) for x in texts[a:b]]
-                if len(known) > MOST_WORDS:
-                    known = {}
-                known |= piece_counts({w for x in tokens for w in x}.difference(known), shared.value)
+                learn(known, {w for x in tokens for w in x}, lambda new: piece_counts(new, shared.value))
                 counts += [sum(map(known.__getitem__, x)) for x in tokens]
             yield batch.append_column(count_col, pa.array(np.array(counts, np.int64)))
 
