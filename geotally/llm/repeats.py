@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def hit_blocks(table: pa.Table) -> pa.Table:
     probes = [undelta(x) for x in table["probes"].to_pylist() if x]
     probes = np.sort(np.concatenate(probes or [np.zeros(0, np.uint32)]))
     repeated = np.unique(probes[1:][probes[1:] == probes[:-1]])
-    fixed = table.filter(pa.compute.is_valid(table["part"]))
+    fixed = table.filter(pc.is_valid(table["part"]))
     hashes, ids, blocks = (unpack(fixed[n], t) for n, t in (("hashes", np.uint32), ("ids", np.int64), ("blocks", np.uint32)))
     part = np.repeat(fixed["part"].to_numpy(), [len(x) // 4 for x in fixed["hashes"].to_pylist()])
     hit = np.zeros(len(hashes), bool)
@@ -208,7 +209,7 @@ def later_passages(table: pa.Table) -> pa.Table:
         ("one", np.uint64), ("two", np.uint32), ("ids", np.int64), ("places", np.uint32)))
     part = np.repeat(asked["part"].to_numpy(), [len(x) // 8 for x in asked["one"].to_pylist()])
     later = repeats_earlier(one, two, ids, places)
-    known = table.filter(pa.compute.invert(table["asked"])).select(["part", "ids", "places"])
+    known = table.filter(pc.invert(table["asked"])).select(["part", "ids", "places"])
     return pa.concat_tables([answer(packets(part[later], ids[later], places[later])), known.cast(answer(iter(())).schema)])
 
 
