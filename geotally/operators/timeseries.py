@@ -127,7 +127,7 @@ def location_coordinate_history(latest: DataFrame) -> DataFrame:
 
 def missing_report_days(mobility: DataFrame) -> DataFrame:
     """Calendar days strictly inside a mobility place's span on which it has no row."""
-    dates = mobility.select(*MOBILITY_PLACE, "date").distinct()
+    dates = mobility.select(*MOBILITY_PLACE, "date")
     w = Window.partitionBy(*MOBILITY_PLACE).orderBy("date")
     gaps = dates.select(*MOBILITY_PLACE, "date", F.lead("date").over(w).alias("_next")).where(
         F.datediff("_next", "date") > 1)

@@ -9,19 +9,18 @@ the last one and a re-applied batch changes nothing.
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.dates import utc_day
-from geotally.operators import timeseries as T
+from geotally.functions.dates import utc_day, utc_midnight
 from geotally.plans import model as PM
-from geotally.session import job_folder, namespace_for, path_exists
+from geotally.session import job_folder, namespace_for
 from geotally.sources import feeds
-from geotally.sources.feeds import CASE_COLUMNS, CASE_SCHEMA
-from geotally.streaming.progress import add_marker, list_markers
 from geotally.sources.sinks import create_namespace, publish_view, run_stamp
+from geotally.sources.upsert import read_manifest, stored_rows, upsert_latest
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +39,8 @@ VIEW_SQL = {
         FROM {ns}.mobility_event e JOIN {ns}.mobility_location l ON e.location_id = l.id
         GROUP BY e.date, l.country_region""",
     "v_world_cross": """
-        SELECT j1.date, j1.country_region, j1.confirmed, j2.workplaces, j2.residential
-        FROM (SELECT r.date, l.country_region, sum(r.confirmed) AS confirmed
-              FROM {ns}.cases_report r JOIN {ns}.cases_location_clean l ON r.location_id = l.id
-              GROUP BY r.date, l.country_region) j1
-        JOIN (SELECT e.date, l.country_region, avg(e.workplaces) AS workplaces,
-                     avg(e.residential) AS residential
-              FROM {ns}.mobility_event e JOIN {ns}.mobility_location l ON e.location_id = l.id
-              GROUP BY e.date, l.country_region) j2
-        ON j1.date = j2.date AND j1.country_region = j2.country_region""",
+        SELECT date, country_region, confirmed, workplaces, residential
+        FROM {ns}.v_world_cases JOIN {ns}.v_world_mobility USING (date, country_region)""",
     "v_us_mobility": """
         SELECT e.date, avg(e.retail_and_rec) AS retail_and_rec, avg(e.grocery_and_pharm) AS grocery_and_pharm,
                avg(e.parks) AS parks, avg(e.transit_stations) AS transit_stations,
@@ -144,58 +136,29 @@ def write_partitioned_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- day-by-day upsert ---------------------------------------------------------
 
-def upsert_latest(spark: SparkSession, state_folder: str, staging_folder: str, batch: DataFrame,
-                  has_state: bool | None = None) -> None:
-    """Merge ``batch`` into the date-partitioned state, rewriting only the dates it touches.
-
-    The merged partitions are first computed into ``staging_folder`` (one
-    per commit) and then swapped in by dynamic partition overwrite, so the
-    state is never overwritten while it is being read.  A retry after a
-    stop during the swap finds the finished staging result and only redoes
-    the swap; recomputing would read partly replaced state.
-    """
-    if not path_exists(spark, f"{staging_folder}/_SUCCESS"):
-        rows = batch.select(*CASE_COLUMNS)
-        if has_state is None:
-            has_state = path_exists(spark, state_folder)
-        if has_state:
-            touched = batch.select("date").distinct()
-            old = spark.read.schema(CASE_SCHEMA).parquet(state_folder).join(touched, "date", "left_semi")
-            rows = rows.unionByName(old.select(*CASE_COLUMNS))
-        # Staging is read back whole, so it needs no date partitions.
-        T.latest_case_restatement(rows).write.mode("overwrite").parquet(staging_folder)
-    (spark.read.schema(CASE_SCHEMA).parquet(staging_folder).repartition("date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(state_folder))
-
-
 def merge_case_updates(spark: SparkSession, base_dir: str, days_per_commit: int = 30,
                        folder: str | None = None) -> DataFrame:
     """Apply case reports in publication-day batches as upserts into a stored current-state table.
 
     A batch is the rows published on one UTC calendar day; batches are
-    applied in day order, ``days_per_commit`` consecutive ones per commit.
-    Because the winning version of a (place, date) report does not depend
-    on arrival order, grouping batches into commits does not change the
-    result.  Each commit records its days; a restart skips recorded days,
-    and re-applying a day already merged changes nothing.  State and
-    commit log live under ``folder`` (by default the job's shared folder).
+    applied in day order, ``days_per_commit`` at most per commit, which
+    doesn't change the result.  Each commit records its days with their row
+    counts; a restart applies the days that are new or have grown since.  The
+    state lives under ``folder`` (by default the job's shared folder).
     """
     folder = folder or job_folder(spark, base_dir, "case_merge")
-    state, log_folder = f"{folder}/state", f"{folder}/committed_days"
-    cases = feeds.case_summary(spark, base_dir).withColumn("_day", utc_day(F.col("last_update")))
-    # The batch calendar: one row per publication day.
-    days = sorted(r._day for r in cases.select("_day").distinct().collect())
-    done = set(list_markers(spark, log_folder))
-    pending = [d for d in days if d.isoformat() not in done]
+    cases = feeds.case_summary(spark, base_dir)
+    day = utc_day(F.col("last_update"))
+    # the batch calendar: one row per publication day
+    counts = {r[0]: r[1] for r in cases.groupBy(day).agg(F.count(F.lit(1))).collect()}
+    applied = read_manifest(spark, folder).applied
+    pending = sorted(d for d, rows in counts.items() if d is not None and applied.get(d.isoformat()) != rows)
     for start in range(0, len(pending), days_per_commit):
         chunk = pending[start:start + days_per_commit]
-        commit_id = f"{chunk[0].isoformat()}_{chunk[-1].isoformat()}"
-        batch = cases.where(F.col("_day").isin(chunk))
-        upsert_latest(spark, state, f"{folder}/staging/{commit_id}", batch)
-        for day in chunk:
-            add_marker(spark, log_folder, day.isoformat())
-        log.info("committed case batches %s", commit_id)
-    if not path_exists(spark, state):
-        return spark.createDataFrame([], CASE_SCHEMA)
-    return spark.read.schema(CASE_SCHEMA).parquet(state).select(*CASE_COLUMNS)
+        # the range reaches the scan; the days pick from it
+        published = F.col("last_update")
+        batch = cases.where((published >= utc_midnight(F.lit(chunk[0])))
+                            & (published < utc_midnight(F.lit(chunk[-1] + timedelta(days=1)))) & day.isin(chunk))
+        upsert_latest(spark, folder, batch, {d.isoformat(): counts[d] for d in chunk})
+        log.info("committed case batches of %s to %s", chunk[0], chunk[-1])
+    return stored_rows(spark, read_manifest(spark, folder))

@@ -41,10 +41,11 @@ MODEL_TABLES = [
 
 @dataclass
 class ModelRun:
-    """What a model job stored: table identifiers by name, and the rows left without an id."""
+    """What a model job stored: table identifiers and rows by name, and how many rows have no id."""
 
     namespace: str
     tables: dict[str, str] = field(default_factory=dict)
+    stored: dict[str, DataFrame] = field(default_factory=dict)
     null_id_count: int | None = None
 
 
@@ -56,7 +57,7 @@ def _ns(spark: SparkSession, base_dir: str, namespace: str | None) -> str:
 
 def _store(run: ModelRun, df: DataFrame, name: str, schema: str | None = None) -> DataFrame:
     stored = write_table(df, run.namespace, name, schema)
-    run.tables[name] = f"`{run.namespace}`.`{name}`"
+    run.tables[name], run.stored[name] = f"`{run.namespace}`.`{name}`", stored
     return stored
 
 
@@ -131,7 +132,7 @@ def build_mobility_model(spark: SparkSession, base_dir: str, namespace: str | No
     _store(run, M.mobility_location_dim(keyed), "mobility_location")
     _store(run, M.mobility_fact(keyed), "mobility_event")
     run.null_id_count = keyed.where(F.col("id").isNull()).count()
-    log.info("mobility_keyed rows without an id: %d", run.null_id_count)
+    log.warning("mobility_keyed rows without an id: %d", run.null_id_count)
     return run
 
 
@@ -144,7 +145,7 @@ def build_case_model(spark: SparkSession, base_dir: str, namespace: str | None =
     _store(run, M.case_us_location_dim(keyed), "cases_us_location")
     _store(run, M.case_fact(keyed), "cases_report")
     run.null_id_count = keyed.where(F.col("id").isNull()).count()
-    log.info("cases_keyed rows without an id: %d", run.null_id_count)
+    log.warning("cases_keyed rows without an id: %d", run.null_id_count)
     return run
 
 
@@ -161,19 +162,19 @@ def build_county_model(spark: SparkSession, base_dir: str, namespace: str | None
 def model_mobility_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the mobility model and return the stored mobility fact."""
     run = build_mobility_model(spark, base_dir)
-    return spark.table(run.tables["mobility_event"])
+    return run.stored["mobility_event"]
 
 
 def model_case_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the case model and return the stored case fact."""
     run = build_case_model(spark, base_dir)
-    return spark.table(run.tables["cases_report"])
+    return run.stored["cases_report"]
 
 
 def model_county_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the county model and return the stored county fact."""
     run = build_county_model(spark, base_dir)
-    return spark.table(run.tables["county_report"])
+    return run.stored["county_report"]
 
 
 # --- cleansing jobs ----------------------------------------------------------
@@ -199,16 +200,17 @@ CLEANSERS = {
 }
 
 
-def run_cleanser(spark: SparkSession, base_dir: str, cleanser: str, namespace: str | None = None,
-                 stamp: str | None = None) -> DataFrame:
-    """Cleanse one stored dimension: write the declared-schema table, dump it, return it.
+def run_cleanser(spark: SparkSession, base_dir: str, cleanser: str | CleanseStep, namespace: str | None = None,
+                 stamp: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Cleanse one dimension: write the declared-schema table, dump it, return it.
 
-    The dump goes to ``<job folder>/output/<run stamp>/<table>`` as JSON lines.
+    ``cleanser`` is the name of a built-in one or a step of the caller's own.
+    It reads ``source`` or, by default, the step's stored table.  The dump goes to ``<job folder>/output/<run stamp>/<table>`` as JSON lines.
     """
-    step = CLEANSERS[cleanser]
+    step = cleanser if isinstance(cleanser, CleanseStep) else CLEANSERS[cleanser]
     ns = _ns(spark, base_dir, namespace)
     codes = feeds.state_codes(spark, base_dir)
-    cleaned = step.transform(spark.table(f"`{ns}`.`{step.source_table}`"), codes)
+    cleaned = step.transform(spark.table(f"`{ns}`.`{step.source_table}`") if source is None else source, codes)
     stored = write_table(cleaned, ns, step.output_table, step.schema)
     folder = f"{job_folder(spark, base_dir, 'cleanse')}/output/{stamp or run_stamp()}/{step.output_table}"
     dump_records(stored, folder)
@@ -216,34 +218,31 @@ def run_cleanser(spark: SparkSession, base_dir: str, cleanser: str, namespace: s
 
 
 def clean_case_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rename 'US' in the stored case location dimension; write and dump the result."""
-    build_case_model(spark, base_dir)
-    return run_cleanser(spark, base_dir, "country")
+    """Rename 'US' in the case location dimension; write and dump the result."""
+    return run_cleanser(spark, base_dir, "country", source=case_location_dim(spark, base_dir))
 
 
 def clean_us_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Split 'County, ST' labels of the stored US dimension; write and dump the result."""
-    build_case_model(spark, base_dir)
-    return run_cleanser(spark, base_dir, "us_label")
+    """Split 'County, ST' labels of the US dimension; write and dump the result."""
+    return run_cleanser(spark, base_dir, "us_label", source=case_us_location_dim(spark, base_dir))
 
 
 def clean_state_dim(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Expand state codes of the stored state dimension; write and dump the result."""
-    build_county_model(spark, base_dir)
-    return run_cleanser(spark, base_dir, "state_code")
+    """Expand state codes of the state dimension; write and dump the result."""
+    return run_cleanser(spark, base_dir, "state_code", source=state_dim(spark, base_dir))
 
 
-def trial_cleanse(spark: SparkSession, base_dir: str, cleanser: str = "country", n: int = 20,
-                  namespace: str | None = None) -> DataFrame:
+def trial_cleanse(spark: SparkSession, base_dir: str, cleanser: str | CleanseStep = "country", n: int = 20,
+                  namespace: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Run a cleanser on at most ``n`` rows ahead of the full run.
 
     Dumps the trial input and output rows and writes the separate table
     ``<output>_trial``.  The country cleanser's trial input is restricted
     to rows whose country is exactly 'US'.
     """
-    step = CLEANSERS[cleanser]
+    step = cleanser if isinstance(cleanser, CleanseStep) else CLEANSERS[cleanser]
     ns = _ns(spark, base_dir, namespace)
-    source = spark.table(f"`{ns}`.`{step.source_table}`")
+    source = spark.table(f"`{ns}`.`{step.source_table}`") if source is None else source
     if step.trial_filter is not None:
         source = source.where(step.trial_filter)
     sample = source.limit(n)
@@ -258,9 +257,8 @@ def trial_cleanse(spark: SparkSession, base_dir: str, cleanser: str = "country",
 
 
 def trial_cleanse_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trial of the country cleanser on 20 'US' rows of the stored case dimension."""
-    build_case_model(spark, base_dir)
-    return trial_cleanse(spark, base_dir, "country", 20)
+    """Trial of the country cleanser on 20 'US' rows of the case dimension."""
+    return trial_cleanse(spark, base_dir, "country", 20, source=case_location_dim(spark, base_dir))
 
 
 def mobility_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:

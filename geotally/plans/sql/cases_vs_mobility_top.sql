@@ -1,29 +1,27 @@
--- The twelve latest rows of confirmed sums beside workplace and residential means,
--- mobility grouped by date, country code and country name, matched on date and name.
-WITH ck AS (
-    SELECT coalesce(province_state, '') || country_region AS id, * FROM case_summary
-), cl AS (
-    SELECT id, province_state,
-           CASE WHEN country_region = 'US' THEN 'United States' ELSE country_region END AS country_region
-    FROM (SELECT DISTINCT id, province_state, country_region FROM ck)
-), j1 AS (
-    SELECT r.date, l.country_region, CAST(sum(r.confirmed) AS BIGINT) AS confirmed
-    FROM ck r JOIN cl l ON r.id = l.id
-    GROUP BY r.date, l.country_region
-), mk AS (
-    SELECT coalesce(sub_region_1, '') || coalesce(sub_region_2, '') || country_region AS id, *
+-- The twelve latest rows of confirmed sums beside workplace and residential means; a
+-- country with two codes in the mobility feed has a row for each.  A report counts once per place row that has its key.
+WITH case_places AS (
+    SELECT coalesce(province_state, '') || country_region AS place,
+           CASE country_region WHEN 'US' THEN 'United States' ELSE country_region END AS country
+    FROM case_summary
+    GROUP BY province_state, country_region
+), cases AS (
+    SELECT date, country, CAST(sum(confirmed) AS BIGINT) AS confirmed
+    FROM case_summary JOIN case_places ON place = coalesce(province_state, '') || country_region
+    GROUP BY date, country
+), mobility_places AS (
+    SELECT coalesce(sub_region_1, '') || coalesce(sub_region_2, '') || country_region AS place,
+           country_region_code AS code, country_region AS country
     FROM mobility_report
-), ml AS (
-    SELECT DISTINCT id, country_region_code, sub_region_1, sub_region_2, country_region FROM mk
-), j2 AS (
-    SELECT e.date, l.country_region_code, l.country_region,
-           avg(e.workplaces_percent_change_from_baseline) AS workplaces,
-           avg(e.residential_percent_change_from_baseline) AS residential
-    FROM mk e JOIN ml l ON e.id = l.id
-    GROUP BY e.date, l.country_region_code, l.country_region
+    GROUP BY country_region_code, sub_region_1, sub_region_2, country_region
+), mobility AS (
+    SELECT date, country, avg(workplaces_percent_change_from_baseline) AS workplaces,
+           avg(residential_percent_change_from_baseline) AS residential
+    FROM mobility_report JOIN mobility_places
+         ON place = coalesce(sub_region_1, '') || coalesce(sub_region_2, '') || country_region
+    GROUP BY date, code, country
 )
-SELECT j1.date, j1.country_region, j1.confirmed, j2.workplaces, j2.residential
-FROM j1 JOIN j2 ON j1.date = j2.date AND j1.country_region = j2.country_region
-ORDER BY j1.date DESC, j1.country_region NULLS FIRST, j1.confirmed NULLS FIRST,
-         j2.workplaces NULLS FIRST, j2.residential NULLS FIRST
+SELECT date, country AS country_region, confirmed, workplaces, residential
+FROM cases JOIN mobility USING (date, country)
+ORDER BY date DESC, country NULLS FIRST, confirmed NULLS FIRST, workplaces NULLS FIRST, residential NULLS FIRST
 LIMIT 12

@@ -46,6 +46,9 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share; "
+                               f"the warehouse {root} is local to each of them")
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
@@ -62,6 +65,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and go on from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def namespace_for(base_dir: str, prefix: str = "geotally") -> str:
     """A catalog database name unique to one input folder.
 
@@ -86,19 +95,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted, and the planner (with
-    adaptive execution measuring the sides at run time) picks a shuffle
-    join.  The hint also keeps the planner from broadcasting the other,
-    larger side when a file-size estimate happens to fall under its
-    threshold.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.dates import utc_midnight
-from geotally.plans.jobs import upsert_latest
-from geotally.session import path_exists
 from geotally.sources.feeds import CASE_SCHEMA
-from geotally.streaming.progress import committed, read_progress, record_progress, write_batch_partition
+from geotally.sources.upsert import read_manifest, stored_rows, upsert_latest
+from geotally.streaming.progress import committed, record_progress, write_batch_partition
 
 
 def case_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,17 +33,15 @@ def is_late(lateness_days: int) -> F.Column:
 
 def case_report_stream(spark: SparkSession, landing: str, folder: str, lateness_days: int = 14) -> DataFrame:
     """Run the stream over the files present and return the per-country totals."""
-    progress = f"{folder}/progress"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if batch_id in read_progress(session, progress):
+        session, name = batch.sparkSession, f"batch-{batch_id}"
+        if name in read_manifest(session, folder).applied:
             return
-        flagged = batch.withColumn("_late", is_late(lateness_days))
+        flagged = batch.withColumn("_late", is_late(lateness_days)).persist()
         write_batch_partition(flagged.where("_late").drop("_late"), f"{folder}/late", batch_id)
-        kept = flagged.where(~F.col("_late")).drop("_late")
-        upsert_latest(session, f"{folder}/state", f"{folder}/staging/{batch_id}", kept)
-        record_progress(session, progress, batch_id, None)
+        upsert_latest(session, folder, flagged.where(~F.col("_late")).drop("_late"), {name: flagged.count()})
+        record_progress(session, f"{folder}/progress", batch_id, None)
+        flagged.unpersist()
 
     query = (case_stream(spark, landing).writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{folder}/checkpoint")
@@ -55,8 +52,7 @@ def case_report_stream(spark: SparkSession, landing: str, folder: str, lateness_
 
 def case_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per (country, date): confirmed and deaths over the kept latest versions, and places."""
-    state = spark.read.schema(CASE_SCHEMA).parquet(f"{folder}/state") \
-        if path_exists(spark, f"{folder}/state") else spark.createDataFrame([], CASE_SCHEMA)
+    state = stored_rows(spark, read_manifest(spark, folder))
     return state.groupBy("country_region", "date").agg(
         F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"),
         F.count(F.lit(1)).alias("places"))

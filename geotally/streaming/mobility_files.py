@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.plans.ingest import write_by_file
+from geotally.plans.ingest import load_lines, loaded_lines
 from geotally.sources import csv_lines
 from geotally.streaming.progress import committed, read_progress, record_progress, write_batch_partition
 
@@ -43,19 +43,17 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 # --- staging ingestion -------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Append each arriving file's accepted lines to ``folder``/staging and its rejects
-    to ``folder``/rejects; return the staging table.
+    """Load each arriving file's lines into ``folder``/lines; return the accepted ones.
 
     Rows are written per delivery file with dynamic partition overwrite,
     so a replayed micro-batch replaces the file's rows: each file is
     loaded exactly once however often the stream stops and restarts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_by_file(csv_lines.accepted_rows(batch), f"{folder}/staging")
-        write_by_file(csv_lines.rejected_lines(batch), f"{folder}/rejects")
+        load_lines(batch.sparkSession, batch, f"{folder}/lines")
 
     _run(line_stream(spark, landing), handle, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/staging").select(*csv_lines.PARSED_COLUMNS)
+    return csv_lines.accepted_of(loaded_lines(spark, f"{folder}/lines"))
 
 
 # --- daily country means with an event-time watermark ------------------------------
