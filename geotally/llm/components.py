@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotally.session import checkpoint
+
 
 def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes the smallest node that links ``a``-``b`` reach."""
@@ -32,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     checkpointed, so a lost executor repeats one round at most.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links, before = links.checkpoint(), None
+    links, before = links.transform(checkpoint), None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
@@ -43,4 +45,4 @@ def components(links: DataFrame) -> DataFrame:
         stars = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = stars.groupBy("a").agg(F.min("b").alias("low"))
         links = (stars.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(least).distinct().checkpoint())
+                 .union(least).distinct().transform(checkpoint))

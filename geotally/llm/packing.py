@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geotally.llm.text import chunked, learn, utf8
+from geotally.session import checkpoint
 
 #: A length that many documents share is numbered in so many parts.
 SPREAD = 1024
@@ -211,8 +212,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     cut = pieces(narrow, tokenizer, end_id, window).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(SPREAD)).cast("int")).checkpoint()
-    counts = cut.groupBy("length", "part").agg(F.count("*").alias("rows")).checkpoint()
+        "part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(SPREAD)).cast("int")).transform(checkpoint)
+    counts = cut.groupBy("length", "part").agg(F.count("*").alias("rows")).transform(checkpoint)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.select("length", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
     own = Window.partitionBy("length", "part").orderBy("doc_id", "start", "ids_crc32")

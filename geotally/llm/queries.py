@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm import neighbours, packing, pieces, repeats, sharding, simhash, token_counts, topk, toxicity, warc
-from geotally.session import shared_root
+from geotally.session import checkpoint, shared_root
 from geotally.sources.feeds import read_table
 
 
@@ -35,7 +35,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str, most_rows:
     texts aren't shuffled.
     """
     labels = (read_table(spark, sf_dir, "labels").where(~held_out() & F.col("toxic").isNotNull())
-              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).checkpoint())
+              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).transform(checkpoint))
     return toxicity.fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 

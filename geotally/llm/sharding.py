@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.session import checkpoint
+
 #: Bits of the key that tell copies of one text apart, so that a very common text can be split.
 COPY_BITS = 24
 #: Most text bytes that one task sorts; a larger shard is put in order by several.
@@ -86,7 +88,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     text = F.coalesce(text_col, F.lit(""))
     key = F.xxhash64(text).bitwiseAND(F.lit(~copies)).bitwiseOR(F.xxhash64(id_col).bitwiseAND(F.lit(copies)))
     size = F.octet_length(text).cast("long") + ROW_BYTES
-    keys = docs.select(key.alias("key"), size.alias("size")).checkpoint()
+    keys = docs.select(key.alias("key"), size.alias("size")).transform(checkpoint)
     total = keys.agg(F.sum("size")).first()[0] or 0
     pieces = 1 + total // (shards * TASK_BYTES)
     bounds, rows = splitters(keys, shards * pieces, int(total / shards * tolerance))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from geotally.llm.components import components, smallest_reachable
 from geotally.llm.text import packets, utf8
+from geotally.session import checkpoint
 
 SEED = 42
 #: Set bits of each byte value, lowest bit first.
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a group of null ids only has a null ``component_id``.  Repeated rows are
     returned as often as they occur.  Other columns are not read.
     """
-    prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    prints = fingerprints(docs, id_col, text_col, shingle_words).transform(checkpoint)
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = components(near_links(first.select("fingerprint"), most_bits))
     rooted = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.text import Memo, utf8
+from geotally.session import checkpoint
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Score of a word without clear log-odds: segments end where toxic words do.
@@ -152,7 +153,7 @@ def fit_toxicity(labelled: DataFrame, most_words: int = 50_000) -> ToxicityModel
     Without any labelled row every text scores one half.
     """
     labelled = labelled.where("toxic is not null")
-    counts = word_counts(labelled).checkpoint()
+    counts = word_counts(labelled).transform(checkpoint)
     total = counts.where("word = ''").first()
     if total is None:
         return ToxicityModel()
