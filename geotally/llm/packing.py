@@ -26,7 +26,7 @@ from geotally.session import checkpoint
 
 #: A length that many documents share is numbered in so many parts.
 SPREAD = 1024
-STEP_BYTES, MOST_WORDS = 16 << 20, 600_000
+STEP_BYTES, MOST_WORDS = 6 << 20, 600_000
 #: ASCII marks that never belong to a word; an apostrophe may.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
