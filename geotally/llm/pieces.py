@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,11 +188,29 @@ def decode_texts(docs: DataFrame, pieces: Pieces, ids_col: str = "ids", text_col
     shared = docs.sparkSession.sparkContext.broadcast(pieces.texts)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = shared.value.__getitem__
+        texts = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                texts = [b"".join(map(piece, x or ()))[1:].decode("utf-8", "replace") for x in part[ids_col].to_pylist()]
-                yield part.append_column(text_col, pa.array(texts, pa.string()))
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                yield part.append_column(text_col, joined(texts, part[ids_col]))
 
     return docs.mapInArrow(work, docs.withColumn(text_col, F.lit(None).cast("string")).schema)
+
+
+def joined(texts: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The texts of each list of ids put together, less the space in front.
+
+    Taken one after another they already lie as they should; only the bounds of the lists are new.
+    """
+    taken = texts.take(ids.flatten())
+    sizes = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    _, ends, data = taken.buffers()
+    bounds = np.frombuffer(ends, np.int64, len(taken) + 1)[np.r_[0, np.cumsum(sizes)].astype(np.int64)]
+    filled = bounds[1:] > bounds[:-1]
+    data = np.delete(np.frombuffer(data or b"", np.uint8)[: bounds[-1]], bounds[:-1][filled])
+    bounds = bounds - np.r_[0, np.cumsum(filled)]
+    whole = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    try:
+        return whole.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that no text was encoded to
+        return pa.array([x.decode("utf-8", "replace") for x in whole.to_pylist()], pa.string())
