@@ -336,3 +336,26 @@ def place_reporting_lag(cases: DataFrame, late_after_days: int = 14) -> DataFram
             .agg(F.count(F.lit(1)).alias("reports"), F.min("_lag").alias("min_lag_days"),
                  F.median("_lag").alias("median_lag_days"), F.max("_lag").alias("max_lag_days"),
                  F.avg(F.when(F.col("_lag") > late_after_days, 1.0).otherwise(0.0)).alias("late_share")))
+
+
+def mobility_place_coverage(mobility: DataFrame) -> DataFrame:
+    """Per country and day, the places that report each measure beside all places the country has.
+
+    Region names that differ in case or outer spaces are one place.  Every
+    country has a row for every day on which any country reports.
+    """
+    level = lambda c: F.lower(F.trim(c)).alias(c)
+    rows = mobility.where(F.col("country_region").isNotNull()).select(
+        "country_region", level("sub_region_1"), level("sub_region_2"), "date",
+        *(F.col(raw).isNotNull().alias(short) for raw, short in MOBILITY_MEASURES))
+    place_days = rows.groupBy("country_region", "sub_region_1", "sub_region_2", "date").agg(
+        *(F.max(c).cast("bigint").alias(c) for c in MOBILITY_SHORT_MEASURES))
+    reported = place_days.groupBy("country_region", "date").agg(
+        F.count(F.lit(1)).alias("reporting"), *(F.sum(c).alias(c) for c in MOBILITY_SHORT_MEASURES))
+    # one entry per calendar day
+    days = sorted(r.date for r in rows.select("date").distinct().collect())
+    places = (rows.select("country_region", "sub_region_1", "sub_region_2").distinct()
+              .groupBy("country_region").agg(F.count(F.lit(1)).alias("places")))
+    grid = places.select("*", F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("date"))
+    return grid.join(reported, ["country_region", "date"], "left").select(
+        "country_region", "date", "places", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("reporting", *MOBILITY_SHORT_MEASURES)))

@@ -110,3 +110,8 @@ def county_daily_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 def place_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per case place: publication delay of its reports in days."""
     return T.place_reporting_lag(feeds.case_summary(spark, base_dir))
+
+
+def mobility_place_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places that report each mobility measure, per country and day, beside all places of the country."""
+    return T.mobility_place_coverage(feeds.mobility_report(spark, base_dir))

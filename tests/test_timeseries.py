@@ -15,7 +15,7 @@ CASES = [
     "case_fatality_ratio", "first_case_dates", "days_since_hundredth_case", "doubling_time",
     "top_growth_countries", "state_daily_rank", "case_hierarchy_rollup", "mobility_weekly_country",
     "mobility_grain_rollup", "mobility_recovery_date", "county_daily_new_cases",
-    "place_reporting_lag",
+    "place_reporting_lag", "mobility_place_coverage",
 ]
 ORDERED = {"top_growth_countries"}
 
