@@ -19,8 +19,8 @@ from geotally.sources.upsert import read_manifest, stored_rows, upsert_latest
 from geotally.streaming.progress import committed, record_progress, write_batch_partition
 
 
-def case_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of case rows, ``files_per_batch`` arriving files per micro-batch."""
+def case_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
+    """Streaming DataFrame of case rows, up to ``files_per_batch`` arriving files per micro-batch."""
     return (spark.readStream.schema(CASE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
@@ -31,19 +31,19 @@ def is_late(lateness_days: int) -> F.Column:
     return F.col("last_update") >= utc_midnight(F.date_add(F.col("date"), lateness_days + 1))
 
 
-def case_report_stream(spark: SparkSession, landing: str, folder: str, lateness_days: int = 14) -> DataFrame:
+def case_report_stream(spark: SparkSession, landing: str, folder: str, lateness_days: int = 14,
+                       files_per_batch: int = 100) -> DataFrame:
     """Run the stream over the files present and return the per-country totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         session, name = batch.sparkSession, f"batch-{batch_id}"
-        if name in read_manifest(session, folder).applied:
-            return
-        flagged = batch.withColumn("_late", is_late(lateness_days)).persist()
-        write_batch_partition(flagged.where("_late").drop("_late"), f"{folder}/late", batch_id)
-        upsert_latest(session, folder, flagged.where(~F.col("_late")).drop("_late"), {name: flagged.count()})
-        record_progress(session, f"{folder}/progress", batch_id, None)
-        flagged.unpersist()
-
-    query = (case_stream(spark, landing).writeStream.foreachBatch(handle)
+        if name not in read_manifest(session, folder).applied:
+            flagged = batch.withColumn("_late", is_late(lateness_days)).persist()
+            write_batch_partition(flagged.where("_late").drop("_late"), f"{folder}/late", batch_id)
+            upsert_latest(session, folder, flagged.where(~F.col("_late")).drop("_late"), {name: flagged.count()})
+            flagged.unpersist()
+        record_progress(session, f"{folder}/progress", batch_id)
+
+    query = (case_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

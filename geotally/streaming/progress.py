@@ -1,19 +1,16 @@
 """Idempotent micro-batch output and progress markers.
 
-A micro-batch (or a commit of a batch job) may run more than once: a
-restart replays the batch that was in flight.  Its outputs are therefore
-written into a partition named by the batch id with dynamic partition
-overwrite, so a replay replaces rather than adds, and a finished batch
-leaves a zero-length marker file whose name carries what later batches
-need (its id and greatest date).  Markers are created and listed through
-the Hadoop file system of the folder, so keeping progress costs no Spark
-job and works on any shared file system.
+A micro-batch may run more than once: a restart replays the batch that was in
+flight.  Its outputs are therefore written into a partition named by the batch
+id with dynamic partition overwrite, so a replay replaces rather than adds, and
+a finished batch leaves an empty marker file named by its id.  Batches run one
+after another, so the latest marker tells which output is complete.  Markers
+are created and listed through the Hadoop file system of the folder, so keeping
+progress costs no Spark job and works on any shared file system.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +21,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def add_marker(spark: SparkSession, folder: str, name: str) -> None:
-    """Create the empty file ``folder/name`` (replacing one of the same name)."""
-    fs, path = _fs(spark, f"{folder}/{name}")
-    fs.create(path, True).close()
-
-
-def list_markers(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the marker files in ``folder``; empty when it does not exist."""
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    return sorted(n for n in names if not n.startswith((".", "_")))
-
-
 def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
     """Replace the ``batch_id`` partition of ``folder`` with ``df``."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -46,23 +28,26 @@ def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(folder))
 
 
-def record_progress(spark: SparkSession, folder: str, batch_id: int, max_date: dt.date | None) -> None:
-    """Mark ``batch_id`` finished, remembering the greatest date it saw."""
-    add_marker(spark, folder, f"{batch_id:012d}_{max_date.isoformat() if max_date else 'none'}")
+def record_progress(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Mark ``batch_id`` finished."""
+    fs, path = _fs(spark, f"{folder}/{batch_id:012d}")
+    fs.create(path, True).close()
 
 
-def read_progress(spark: SparkSession, folder: str) -> dict[int, dt.date | None]:
-    """Finished batches and the greatest date each saw."""
-    done = {}
-    for name in list_markers(spark, folder):
-        batch, _, day = name.partition("_")
-        done[int(batch)] = None if day == "none" else dt.date.fromisoformat(day)
-    return done
+def last_finished(spark: SparkSession, folder: str) -> int:
+    """The latest finished batch, -1 if there is none."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return -1
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
 def committed(spark: SparkSession, data_folder: str, progress_folder: str, schema: str) -> DataFrame:
-    """Rows of ``data_folder`` written by finished batches (replays of unfinished ones excluded)."""
-    done = sorted(read_progress(spark, progress_folder))
-    if not done or not list_markers(spark, data_folder):
+    """Rows of ``data_folder`` written by finished batches, without those of a batch in flight."""
+    last = last_finished(spark, progress_folder)
+    fs, path = _fs(spark, data_folder)
+    if last < 0 or not fs.exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(data_folder).where(F.col("batch_id").isin(done)).drop("batch_id")
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(data_folder)
+    return rows.where(F.col("batch_id") <= last).drop("batch_id")
