@@ -18,9 +18,9 @@ from geotally.sources.feeds import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents less those that are more likely toxic than clean; without labels that tell them apart, all."""
     model = queries.toxicity_model(spark, docs, sf_dir)
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(docs, model).where("score <= 0.5").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

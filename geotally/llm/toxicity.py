@@ -150,12 +150,12 @@ def fit_toxicity(labelled: DataFrame, most_words: int = 50_000) -> ToxicityModel
 
     Words are counted over all rows; the model keeps the ``most_words`` with
     the clearest log-odds, which bounds what is sent to the executors.
-    Without any labelled row every text scores one half.
+    Without a clean row nothing tells toxic texts apart, and every text scores one half.
     """
     labelled = labelled.where("toxic is not null")
     counts = word_counts(labelled).transform(checkpoint)
     total = counts.where("word = ''").first()
-    if total is None:
+    if total is None or not total["clean"]:
         return ToxicityModel()
     toxic, clean = total["toxic"], total["clean"]
     have, lack = (lambda c: F.col(c) + F.lit(PRIOR)), (lambda c, n: F.lit(n + PRIOR) - F.col(c))

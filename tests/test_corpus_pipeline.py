@@ -1,0 +1,14 @@
+"""Stages of the corpus preparation on small tables made up here."""
+
+from __future__ import annotations
+
+import pytest
+
+import corpus_pipeline
+
+
+@pytest.mark.parametrize("labels", [[], [(1000, 1)], [(i, 1) for i in range(20)]])
+def test_no_document_goes_without_labels_of_both_kinds(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([*((i, f"a plain text {i}") for i in range(20)), (20, None)], "doc_id long, text string")
+    assert sorted(corpus_pipeline.without_toxic(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
