@@ -2,7 +2,8 @@
 
 Archives are plain WARC 1.1 files.  The reader also takes gzip members, checks
 every record, and on damage looks for the next member or version line that
-holds a valid record; the bytes in between are reported as gaps.
+holds a valid record; the bytes in between are reported as gaps.  A damaged
+member still gives the valid records that lie before the damage.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+MEMBER = re.compile(rb"\x1f\x8b\x08")
+START = re.compile(VERSION.pattern + b"|" + MEMBER.pattern)
 BREAK = b"\r\n"
+INFLATE_STEP = 1 << 16
 PAGE_ID = "urn:page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -122,43 +125,79 @@ def parse(data: bytes, offset: int) -> Record:
     return Record(offset, end + 4 - offset, headers, block)
 
 
-def member(data: bytes, offset: int) -> Iterator[Record]:
-    """Records of the gzip member at ``offset``; the first one's length is the member's."""
-    inflate = zlib.decompressobj(31)
+def opens(data: bytes, offset: int) -> bool:
+    """Whether a gzip member at ``offset`` begins with a record."""
     try:
-        plain = inflate.decompress(memoryview(data)[offset:])
-    except zlib.error as e:
-        raise Damaged("bad gzip member") from e
-    if not inflate.eof:
-        raise Damaged("gzip member without end")
-    length, at = len(data) - offset - len(inflate.unused_data), 0
-    found = []
-    while at < len(plain):
-        found.append(parse(plain, at))
-        at += found[-1].length
-    for i, x in enumerate(found):
-        yield Record(offset, 0 if i else length, x.headers, x.block)
-    if not found:
-        yield Record(offset, length, problem="empty gzip member")
-
-
-def salvage(data: bytes) -> Iterator[Record]:
-    """All valid records of an archive in order, and the gaps between them."""
+        return VERSION.match(zlib.decompressobj(31).decompress(data[offset: offset + 4096], 10)) is not None
+    except zlib.error:
+        return False
+
+
+def inflated(data: bytes, offset: int, end: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``offset`` holds before ``end``, its length, and what ends it early, if anything."""
+    inflate, parts, at, step = zlib.decompressobj(31), [], offset, INFLATE_STEP
+    while at < end and not inflate.eof:
+        before = inflate.copy()
+        try:
+            parts.append(inflate.decompress(data[at: min(at + step, end)]))
+        except zlib.error:
+            # smaller steps reach the last byte before the damage
+            if step == 1:
+                return b"".join(parts), at - offset, "bad gzip member"
+            inflate, step = before, step // 2
+            continue
+        at = min(at + step, end) - len(inflate.unused_data)
+    return b"".join(parts), at - offset, "" if inflate.eof else "gzip member without end"
+
+
+def member(data: bytes, offset: int) -> tuple[list[Record], int, str]:
+    """Records and gaps of the gzip member at ``offset``, the bytes they take, and what is wrong after them.
+
+    The first one's length is the member's, that of the others 0.  Of a damaged
+    member only what leads up to its last valid record is taken, as another
+    member may begin anywhere after that.
+    """
+    plain, length, problem = inflated(data, offset, len(data))
+    if problem:
+        # a member that was cut off can take the next one for its own text
+        after = (x.start() for x in MEMBER.finditer(data, offset + 1, offset + length))
+        if end := next((x for x in after if opens(data, x)), 0):
+            plain, length, problem = inflated(data, offset, end)
+    found = list(salvage(plain, VERSION))
+    if (plain or problem) and all(x.problem for x in found):
+        raise Damaged(problem or found[0].problem)
+    if problem:
+        while found[-1].problem:
+            found.pop()
+        inflate = zlib.decompressobj(31)
+        # one byte less, so that the damage isn't touched
+        inflate.decompress(memoryview(data)[offset:], found[-1].offset + found[-1].length - 1)
+        length = len(data) - offset - len(inflate.unconsumed_tail)
+    found = found or [Record(0, 0, problem="empty gzip member")]
+    return [Record(offset, 0 if i else length, x.headers, x.block, x.problem) for i, x in enumerate(found)], length, problem
+
+
+def salvage(data: bytes, start: re.Pattern = START) -> Iterator[Record]:
+    """All valid records of an archive in order, and the gaps between them; ``start`` is how records or members begin."""
     at, gap, problem = 0, 0, ""
     while at < len(data):
         try:
-            found = list(member(data, at)) if data.startswith(b"\x1f\x8b\x08", at) else [parse(data, at)]
+            if start is START and MEMBER.match(data, at):
+                found, length, damage = member(data, at)
+            else:
+                found, damage = [parse(data, at)], ""
+                length = found[0].length
         except Damaged as e:
             problem = problem or str(e)
-            after = START.search(data, at + 1)
+            after = start.search(data, at + 1)
             at = after.start() if after else len(data)
             continue
-        if gap < at:
+        if problem:
             yield Record(gap, at - gap, problem=problem)
         yield from found
-        at += found[0].length
-        gap, problem = at, ""
-    if gap < at:
+        at += length
+        gap, problem = at, damage
+    if problem:
         yield Record(gap, at - gap, problem=problem)
 
 
@@ -166,7 +205,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of WARC files: ``(file, offset, length, problem, type, record_id, uri, refers_to,
     payload_digest, payload_bytes, payload)``.
 
-    A gap has a ``problem`` and nulls after it.  ``payload`` is what follows the
+    A gap has a ``problem`` and nulls after it.  Records and gaps of a gzip member
+    have its offset; the first has its length, the others 0.  ``payload`` is what follows the
     HTTP headers, null for revisits; ``payload_bytes`` is the full payload's
     length, which a revisit's HTTP headers still tell.  An empty file gives no
     row.  One task reads a file as a whole, so archives should stay below 1 GB.

@@ -75,6 +75,25 @@ def test_damaged_archives_are_salvaged():
     changed = whole[1].replace(b"page 1", b"page X")
     packed = [gzip.compress(x) for x in whole]
     assert ids(whole[0] + changed + whole[2]) == ["0", "gap", "2"]
-    assert ids(packed[0] + packed[1][:30] + packed[2] + packed[3][:-1]) == ["0", "gap", "2", "gap"]
+    assert ids(packed[0] + packed[1][:30] + packed[2] + packed[3][:-1]) == ["0", "gap", "2", "3", "gap"]
     gaps = [x for x in warc.salvage(b"xx" + whole[0] + b"yyy") if x.problem]
     assert [(x.offset, x.length) for x in gaps] == [(0, 2), (2 + len(whole[0]), 3)]
+
+
+def test_damaged_gzip_members_keep_their_valid_records():
+    noise = lambda i: np.random.default_rng(i).bytes(3000).hex().encode()  # made up, so that members stay long
+    whole = [warc.record(i, "u", noise(i), None, "2020-01-01T00:00:00Z") + b"\r\n\r\n" for i in range(6)]
+    ids = lambda data: [x.headers["warc-record-id"][-2:-1] if not x.problem else "gap" for x in warc.salvage(data)]
+    changed = whole[1].replace(b"HTTP/1.1 200", b"HTTP/1.1 404")
+    assert ids(gzip.compress(whole[0] + changed + whole[2])) == ["0", "gap", "2"]
+    for level in (0, 9):
+        stream, single = gzip.compress(b"".join(whole[:4]), level), gzip.compress(whole[4], level)
+        cut = stream[: len(stream) * 5 // 8]
+        assert ids(cut) == ["0", "1", "gap"]
+        assert ids(cut + single + whole[5]) == ["0", "1", "gap", "4", "5"]
+        assert ids(cut + gzip.compress(whole[4]) + whole[5]) == ["0", "1", "gap", "4", "5"]
+        for lost in range(1, 9):  # of the checksum and size at the end
+            assert ids(stream[:-lost] + single) == ["0", "1", "2", "3", "gap", "4"]
+        assert ids(stream[:-8] + bytes(8) + single) == ["0", "1", "2", "3", "gap", "4"]
+        found = list(warc.salvage(cut + single))
+        assert sum(x.length for x in found) == len(cut + single)
