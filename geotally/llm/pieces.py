@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from geotally.llm.text import chunked, learn, utf8
 
-#: A space belongs to the word after it; no piece holds white space elsewhere.
-PRE_TOKEN = re.compile(r" ?\S+|\s")
+#: Spaces belong to the word after them, carriage returns to the one before; no piece holds other white space in a word.
+PRE_TOKEN = re.compile(r" *[\S\r]+| +|\s")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: What an unknown character costs more than the worst piece.
 UNKNOWN = 10.0
@@ -67,8 +67,7 @@ def load_pieces(model_file: str | None = None) -> Pieces:
     normal = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     by_rank = all(float(model.get_score(i)).is_integer() for i in normal)
     plain = {names[i].replace("▁", " "): i for i in normal}
-    # runs of spaces are cut into single ones
-    plain = {x: i for x, i in plain.items() if x == " " or not re.search(r"\s", x[1:]) and x.strip(" ")}
+    plain = {x: i for x, i in plain.items() if PRE_TOKEN.fullmatch(x)}
     ranks = {x: min(-model.get_score(i), len(names)) for x, i in plain.items()}
     scores = {x: -float(np.log(r + DAMPING)) if by_rank else -r for x, r in ranks.items()}
     bytes_ = {int(names[i][3:5], 16): i for i in every if model.is_byte(i)}

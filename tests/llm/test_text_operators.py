@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from tokenizers import Tokenizer, models
 
@@ -130,6 +131,17 @@ def test_pieces_match_a_unigram_model_and_decode(spark):
         assert r.decoded == (texts[r.doc_id] or "") and counted[r.doc_id] == len(r.ids)
 
 
+def test_indented_text_takes_as_many_pieces_as_merges_make(spark):
+    code = "def f(x):\n    if x:\n        return x + 1\n    return 0"
+    texts = [code, code.replace("\n", ";\r\n"), "a  b", "  a", "a  ", f"a{' ' * 20}b", " " * 40, "a   \n\n  b", "\r\n \r\r\n"]
+    merges = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model, docs = pieces.load_pieces(), frame(spark, list(enumerate(texts)))
+    counted = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()}
+    assert counted == {i: len(merges.encode(x)) for i, x in enumerate(texts)}
+    for r in pieces.decode_texts(pieces.encode_texts(docs, model), model).collect():
+        assert r.decoded == texts[r.doc_id] and len(r.ids) == counted[r.doc_id]
+
+
 @pytest.mark.parametrize("copies", [0, 400])
 def test_shards_are_even_and_gapless(spark, copies):
     docs = [*corpus(200), *((1000 + i, "the same text") for i in range(copies))]
