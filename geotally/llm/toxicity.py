@@ -1,12 +1,14 @@
 """Toxic passages: maximum-scoring segments of token log-odds.
 
 Each word, and each stem that words begin with, gets the log-odds of occurring
-in toxic rather than clean documents, under a Dirichlet prior, less a margin
-for its uncertainty; stems tell new forms of a toxic word.  A linear scan
-finds every maximal segment of a text whose words add up to a high score.
-Chance alone produces such segments too, the more the longer a text is;
-extreme-value statistics say how far a segment exceeds that, and a logistic
-curve turns the sum of these excesses into a probability.
+in toxic rather than clean documents, under a Dirichlet prior, less its
+standard error; stems tell new forms of a toxic word.  Only clear and strong
+differences count: with many labels even a faint lean is significant, and
+would make clean text look toxic.  A linear scan finds every maximal segment of
+a text whose words add up to a high score.  Chance alone produces such segments
+too, the more the longer a text is; extreme-value statistics say how far a
+segment exceeds that, and a logistic curve turns the sum of these excesses into
+a probability.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,15 @@ from geotally.session import checkpoint
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Score of a word without clear log-odds: segments end where toxic words do.
-PLAIN = -0.02
+PLAIN = -0.3
 #: Letters of the stems that count beside the whole word.
 STEMS = (4, 6)
-#: Pseudo-documents of the prior, and standard errors taken off the log-odds.
-PRIOR, MARGIN = 0.5, 3.0
-EVIDENCE_BINS, MOST_EVIDENCE = 10, 60.0
+#: Pseudo-documents of the prior, and the log-odds a word needs: in standard errors and at all.
+PRIOR, MARGIN, EFFECT = 0.5, 3.0, 2.0
+#: Steps of the evidence's logarithm that the logistic curve is fitted on.
+EVIDENCE_BINS = 20
+#: Share of clean text that is taken as plain at least.
+LEAST_PLAIN = 0.05
 
 
 def words(text: bytes) -> list[str]:
@@ -74,31 +79,31 @@ class ToxicityModel:
     decay: float = 1.0
     chance: float = 0.0
     slope: float = 0.0
-    offset: float = 0.0
+    offset: float = -1.0
+    plain: float = PLAIN
 
     def token_score(self, token: bytes) -> float:
         """Score of a run between white space; its words add up, each with its most telling form."""
-        return sum(max((self.words[x] for x in forms(word) if x in self.words), default=PLAIN)
-                   for word in words(token)) or PLAIN
+        return sum(max((self.words[x] for x in forms(word) if x in self.words), default=self.plain)
+                   for word in words(token)) or self.plain
 
     def memo(self) -> Memo:
         return Memo(self.token_score)
 
-    def passages(self, text: bytes, memo: Memo) -> list[tuple[int, int, float]]:
-        """Significant passages ``(first word, end, evidence)``: what exceeds chance in a text so long."""
+    def segments(self, text: bytes, memo: Memo) -> tuple[int, list[tuple[int, int, float]]]:
+        """Number of words, and all maximal segments ``(first word, end, score)``."""
         tokens = text.split()
         scores = np.fromiter(map(memo.__getitem__, tokens), np.float64, len(tokens))
-        if not len(scores) or scores.max() <= 0:
-            return []
-        by_chance = self.chance + math.log(len(scores))
-        found = ((a, b, self.decay * s - by_chance) for a, b, s in segments(scores.tolist()))
-        return [x for x in found if x[2] > 0]
+        return len(tokens), segments(scores.tolist()) if len(scores) and scores.max() > 0 else []
 
-    def evidence(self, text: bytes, memo: Memo) -> float:
-        return min(MOST_EVIDENCE, sum(x[2] for x in self.passages(text, memo)))
+    def passages(self, text: bytes, memo: Memo) -> list[tuple[int, int, float]]:
+        """Significant passages ``(first word, end, evidence)``: what exceeds chance in a text so long."""
+        size, found = self.segments(text, memo)
+        by_chance = self.chance + math.log(max(1, size))
+        return [(a, b, self.decay * s - by_chance) for a, b, s in found if self.decay * s > by_chance]
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.offset + self.slope * evidence)))
+        return 1 / (1 + np.exp(-(self.offset + self.slope * np.log1p(evidence))))
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def word_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             kinds = (Counter(), Counter())
             for text, toxic in zip(utf8(batch["text"]), batch["toxic"].to_pylist(), strict=True):
-                kinds[bool(toxic)].update({"", *(form for word in set(words(text)) for form in forms(word))})
+                kinds[toxic].update({"", *(form for word in set(words(text)) for form in forms(word))})
             found = list(kinds[0] | kinds[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.string()), *(pa.array([k[w] for w in found], pa.int64()) for k in kinds[::-1])],
@@ -118,11 +123,16 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def chance_decay(scores: np.ndarray, shares: np.ndarray) -> float:
-    """The positive root of ``sum(share * exp(root * score)) = 1``: how fast high scores get rare in clean text."""
-    rest = max(0.0, 1 - shares.sum())
-    low, high = 1e-6, 1.0
-    excess = lambda x: float(shares @ np.exp(np.minimum(x * scores, 700)) + rest * math.exp(x * PLAIN) - 1)
+def chance_decay(scores: np.ndarray, shares: np.ndarray, plain: float) -> float:
+    """The positive root of ``sum(share * exp(root * score)) = 1``: how fast high scores get rare in clean text.
+
+    There is one only if clean text scores below zero on average.
+    """
+    rest = max(LEAST_PLAIN, 1 - shares.sum())
+    if float(shares @ scores) + rest * plain >= 0:
+        raise ValueError("clean text scores above zero, so no passage could stand out")
+    low, high = 0.0, 1.0
+    excess = lambda x: float(shares @ np.exp(np.minimum(x * scores, 700)) + rest * math.exp(x * plain) - shares.sum() - rest)
     while excess(high) < 0 and high < 1e4:
         high *= 2
     for _ in range(60):
@@ -145,53 +155,78 @@ def logistic(evidence: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tupl
     return max(0.0, float(weights[0])), float(weights[1])
 
 
-def fit_toxicity(labelled: DataFrame, most_words: int = 50_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``labelled(text, toxic)``; rows with a null label are left out.
 
-    Words are counted over all rows; the model keeps the ``most_words`` with
-    the clearest log-odds, which bounds what is sent to the executors.
-    Without a clean row nothing tells toxic texts apart, and every text scores one half.
+    The model holds every word with clear and strong log-odds, at most some
+    thousands for the labels of tens of thousands of documents, and goes to
+    every executor.  Without labels of both kinds nothing tells toxic texts
+    apart, and every text gets the same low score.
     """
-    labelled = labelled.where("toxic is not null")
+    labelled = labelled.where("toxic is not null").select("text", (F.col("toxic") != 0).alias("toxic"))
     counts = word_counts(labelled).transform(checkpoint)
     total = counts.where("word = ''").first()
-    if total is None or not total["clean"]:
+    if total is None or not total["clean"] or not total["toxic"]:
         return ToxicityModel()
     toxic, clean = total["toxic"], total["clean"]
     have, lack = (lambda c: F.col(c) + F.lit(PRIOR)), (lambda c, n: F.lit(n + PRIOR) - F.col(c))
     odds = F.log(have("toxic") / lack("toxic", toxic)) - F.log(have("clean") / lack("clean", clean))
     error = F.sqrt(1 / have("toxic") + 1 / have("clean"))
-    clear = (counts.where("word != ''").withColumn("score", F.signum(odds) * (F.abs(odds) - MARGIN * error))
-             .where(F.abs(odds) > MARGIN * error).orderBy(F.abs("score").desc(), "word").limit(most_words).collect())
+    clear = (counts.where("word != ''").withColumn("score", F.signum(odds) * (F.abs(odds) - error))
+             .where((F.abs(odds) > MARGIN * error) & (F.abs(odds) >= EFFECT)).collect())
     scores = np.array([r["score"] for r in clear])
     shares = np.array([r["clean"] + PRIOR for r in clear]) / max(1, counts.agg(F.sum("clean")).first()[0])
-    model = ToxicityModel({r["word"]: r["score"] for r in clear}, chance_decay(scores, shares) if len(clear) else 1.0)
-    bins = (with_evidence(labelled.select("text", "toxic"), model)
-            .groupBy(F.round(F.col("evidence") * EVIDENCE_BINS).alias("bin"))
-            .agg(F.sum(F.when(F.col("toxic") != 0, 1).otherwise(0)).alias("toxic"), F.count("*").alias("rows")).collect())
-    evidence, toxic, rows = (np.array([r[i] for r in bins], float) for i in range(3))
-    slope, offset = logistic(evidence / EVIDENCE_BINS, toxic, rows - toxic)
-    return ToxicityModel(model.words, model.decay, model.chance, slope, offset)
+    # few labels may leave so many strong words that plain ones must weigh more
+    plain = min(PLAIN, -2 * float(scores @ shares) / max(LEAST_PLAIN, 1 - shares.sum()))
+    model = ToxicityModel({r["word"]: r["score"] for r in clear}, chance_decay(scores, shares, plain), plain=plain)
 
+    found = segment_scores(labelled, model).transform(checkpoint)
+    model = replace(model, chance=chance_level(found.where("NOT toxic"), model.decay))
+    beyond = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.greatest(
+        F.lit(0.0), score * model.decay - model.chance - F.log(F.greatest("size", F.lit(1)))))
+    bins = (found.groupBy(F.round(F.log1p(beyond) * EVIDENCE_BINS).alias("bin"))
+            .agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).collect())
+    evidence, toxic, clean = (np.array([r[i] for r in bins], float) for i in range(3))
+    slope, offset = logistic(evidence / EVIDENCE_BINS, toxic, clean)
+    return replace(model, slope=slope, offset=offset)
 
-def with_evidence(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    docs = docs.drop("evidence")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+def segment_scores(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(toxic, size, scores)``: words of each text and the scores of its maximal segments."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = shared.value.memo()
         for batch in batches:
-            found = [shared.value.evidence(x, memo) for x in utf8(batch[text_col])]
-            yield batch.append_column("evidence", pa.array(found, pa.float64()))
+            found = [shared.value.segments(x, memo) for x in utf8(batch["text"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["toxic"], pa.array([n for n, _ in found], pa.int64()),
+                 pa.array([[x[2] for x in own] for _, own in found], pa.list_(pa.float64()))], ["toxic", "size", "scores"])
 
-    return docs.mapInArrow(work, docs.withColumn("evidence", F.lit(0.0)).schema)
+    return labelled.select("text", "toxic").mapInArrow(work, "toxic boolean, size long, scores array<double>")
+
+
+def chance_level(clean: DataFrame, decay: float) -> float:
+    """Logarithm of how often a word of clean text starts a segment, judged by the higher half of their scores."""
+    scores = clean.select(F.explode("scores").alias("score"))
+    middle = scores.agg(F.percentile("score", F.lit(0.5))).first()[0] or 0.0
+    higher = scores.where(F.col("score") >= middle).count()
+    return math.log((higher + PRIOR) / max(1, clean.agg(F.sum("size")).first()[0] or 0)) + decay * middle
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability of being toxic, from its whole text.
 
     A null or empty text has no toxic passage and gets the lowest score.
-    Columns named ``score`` or ``evidence`` are replaced, all others pass through.
+    A column named ``score`` is replaced, all others pass through.
     """
-    curve = 1 / (1 + F.exp(-(F.lit(model.offset) + F.lit(model.slope) * F.col("evidence"))))
-    return with_evidence(docs.drop("score"), model, text_col).withColumn("score", curve).drop("evidence")
+    docs = docs.drop("score")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = shared.value.memo()
+        for batch in batches:
+            evidence = [sum(x[2] for x in shared.value.passages(text, memo)) for text in utf8(batch[text_col])]
+            yield batch.append_column("score", pa.array(shared.value.probability(np.array(evidence, float))))
+
+    return docs.mapInArrow(work, docs.withColumn("score", F.lit(0.0)).schema)

@@ -164,8 +164,7 @@ def test_segments_are_maximal():
             best = max(((sum(scores[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
             return [] if best[0] <= 0 else split(a, best[2]) + [(best[2], best[3], best[0])] + split(best[3], b)
 
-        assert sum(x[2] for x in toxicity.segments(scores)) == sum(x[2] for x in split(0, len(scores)))
-        assert max((x[2] for x in toxicity.segments(scores)), default=0) == max((x[2] for x in split(0, len(scores))), default=0)
+        assert toxicity.segments(scores) == split(0, len(scores))
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -180,10 +179,31 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 195 and scores[-1] == scores[-2] == min(scores.values())
 
 
+@pytest.mark.parametrize("labels", [300, 12_000])
+def test_toxicity_with_few_and_many_labels(spark, labels):
+    """Topics lean faintly towards toxic texts here, which many labels make significant."""
+    rng = random.Random(11)
+    common = [f"{a}{b}er" for a in "bcdfgklmn" for b in "aeiou"]
+
+    def say(bad):
+        words = [rng.choice(common[:30] if rng.random() < (0.55 if bad else 0.45) else common) for _ in range(40)]
+        return " ".join(words[:20] + (["vile", "scum", "vermin"][:rng.randrange(2, 4)] if bad else []) + words[20:])
+
+    rows = [(i, say(i % 8 == 0), int(i % 8 == 0)) for i in range(labels + 400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame([x[1:] for x in rows[:labels]], "text string, toxic int"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(frame(spark, [x[:2] for x in rows[labels:]]), model).collect()}
+    assert [i for i, _, y in rows[labels:] if (scores[i] >= 0.5) != bool(y)] == []
+
+
+def test_clean_text_that_scores_above_zero_is_refused():
+    with pytest.raises(ValueError, match="above zero"):
+        toxicity.chance_decay(np.array([3.0]), np.array([0.5]), -0.3)
+
+
 def test_empty_tables(spark):
     none, model = frame(spark, []), pieces.load_pieces()
     for out in (simhash.near_duplicates(none), repeats.drop_repeats(none), packing.pack_documents(none),
                 sharding.shard_by_bytes(none, 4), pieces.encode_texts(none, model), token_counts.count_tokens(none, model),
                 toxicity.score_toxicity(none, toxicity.fit_toxicity(none.selectExpr("text", "1 AS toxic")))):
         assert out.count() == 0
-    assert toxicity.ToxicityModel().probability(np.zeros(1)) == 0.5
+    assert toxicity.ToxicityModel().probability(np.zeros(1)) < 0.5
