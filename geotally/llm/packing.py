@@ -132,6 +132,7 @@ class WordEncoder:
         self.mark, between = max(special.items(), default=(-1, b""))
         self.between = between.decode()
         self.known = {b"": b""}
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.splits = [*self.ids("Ab,.")] == [*self.ids("ab"), *self.ids(",.")]
 
     def ids(self, text: str) -> np.ndarray:
@@ -140,8 +141,9 @@ class WordEncoder:
     def core(self, word: bytes) -> bytes:
         """The word without punctuation around it, or all of it where that isn't encoded apart."""
         core = word.strip(PUNCTUATION)
-        if not core.isalnum():
-            text = core.decode("utf-8", "replace")
+        if not core.isalnum() and len(core) < len(word):
+            # a letter may end in a mark once it is lower-cased, and marks join the punctuation after them
+            text = self.normalize(core.decode("utf-8", "replace"))
             if not (text[:1].isalnum() and text[-1:].isalnum()):
                 return word
         return core

@@ -103,6 +103,19 @@ def test_packing_keeps_every_id(spark):
     assert max(ends.values()) <= window and len(ends) <= 1.1 * sum(ends.values()) / window + 1
 
 
+def test_words_get_the_ids_they_have_in_the_text():
+    """Letters whose lower case ends in a mark, marks alone and joined letters, among punctuation."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, rng = packing.WordEncoder(tokenizer), random.Random(5)
+    letters = "aZ9,.!'-_(İıŞşßǅﬁ한가日é\u0301\u0307\u0327²½Ωςـا్क"
+    texts = ["DENİZLİ, var", "İ", "İ.", ".İ.", *("".join(rng.choices(letters, k=rng.randrange(1, 9))) for _ in range(20_000))]
+    words = [text.encode().split() for text in texts]
+    known = encode({w for own in words for w in own})
+    for text, own in zip(texts, words, strict=True):
+        ids = np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_plan_uses_every_piece():
     lengths = np.random.default_rng(3).lognormal(4, 1, 50_000).astype(int) % 299 + 1
     histogram = np.bincount(lengths, minlength=300)
