@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geotally.llm.text import chunked, learn, utf8
+from geotally.llm.text import WordTable, chunked, utf8
 from geotally.session import checkpoint
 
 #: A length that many documents share is numbered in so many parts.
 SPREAD = 1024
-STEP_BYTES, MOST_WORDS = 6 << 20, 600_000
+STEP_BYTES = 6 << 20
 #: ASCII marks that never belong to a word; an apostrophe may.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -131,7 +131,7 @@ class WordEncoder:
         self.special = list(special.values())
         self.mark, between = max(special.items(), default=(-1, b""))
         self.between = between.decode()
-        self.known = {b"": b""}
+        self.known = WordTable(self.encode)
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.splits = [*self.ids("Ab,.")] == [*self.ids("ab"), *self.ids(",.")]
 
@@ -148,14 +148,14 @@ class WordEncoder:
                 return word
         return core
 
-    def encode(self, words: Iterable[bytes]) -> None:
-        """Put the ids of new words into ``known``."""
-        words = list(words)
+    def encode(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        words, out = list(words), {}
         for at in range(0, len(words), 1000):
             part = words[at: at + 1000]
             ids = self.ids("".join([x.decode("utf-8", "replace") + self.between for x in part]))
             ends, packed = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
-            self.known.update({w: packed[a + 4: b] for w, a, b in zip(part, [-4, *ends], ends, strict=False)})
+            out |= {w: packed[a + 4: b] for w, a, b in zip(part, [-4, *ends], ends, strict=False)}
+        return out
 
     def __call__(self, words: set[bytes]) -> dict[bytes, bytes]:
         odd = {w for x in self.special for w in words if x in w} if self.special else words
@@ -163,9 +163,7 @@ class WordEncoder:
         cores = list(map(self.core, plain)) if self.splits else plain
         around = [w.partition(x)[::2] for w, x in zip(plain, cores, strict=True)]
         lower = [x.lower() for x in cores] if self.splits else cores
-        if len(self.known) > MOST_WORDS:
-            self.known = {b"": b""}
-        self.encode({*lower, *itertools.chain.from_iterable(around)}.difference(self.known))
+        self.known.learn({*lower, *itertools.chain.from_iterable(around)})
         of = self.known.__getitem__
         return ({w: self.ids(w.decode("utf-8", "replace")).tobytes() for w in odd}
                 | {w: of(a) + of(x) + of(b) for w, x, (a, b) in zip(plain, lower, around, strict=True)})
@@ -179,13 +177,12 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFra
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last = WordEncoder(Tokenizer.from_file(tokenizer)), np.array([end_id], "<u4").tobytes()
-        known: dict[bytes, bytes] = {}
+        known, last = WordTable(WordEncoder(Tokenizer.from_file(tokenizer))), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, docs, texts = [], batch["doc_id"].to_pylist(), utf8(batch["text"])
             for a, b in chunked(texts, STEP_BYTES):
                 words = [x.split() for x in texts[a:b]]
-                learn(known, {w for x in words for w in x}, encode)
+                known.learn({w for x in words for w in x})
                 for doc, own in zip(docs[a:b], words, strict=True):
                     ids = b"".join(map(known.__getitem__, own)) + last
                     for at in range(0, len(ids), 4 * window):

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.text import chunked, learn, utf8
+from geotally.llm.text import WordTable, chunked, utf8
 
 #: Spaces belong to the word after them, carriage returns to the one before; no piece holds other white space in a word.
 PRE_TOKEN = re.compile(r" *[\S\r]+| +|\s")
@@ -167,12 +167,12 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_co
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = Encoder(shared.value), {}
+        known = WordTable(Encoder(shared.value).encode)
         for batch in batches:
             texts = utf8(batch[text_col])
             for a, b in chunked(texts, STEP_BYTES):
                 tokens = [pre_tokens(x) for x in texts[a:b]]
-                learn(known, {w for x in tokens for w in x}, encoder.encode)
+                known.learn({w for x in tokens for w in x})
                 packed = [b"".join(map(known.__getitem__, x)) for x in tokens]
                 ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))

@@ -33,14 +33,26 @@ class Memo(dict):
         return value
 
 
-def learn(known: dict, words: set, compute: Callable[[set], dict], most: int = 600_000) -> None:
-    """Make ``known`` hold a value for all ``words``, working out new ones together.
+class WordTable(dict):
+    """Word -> value, worked out for many words together.
 
-    A table that would exceed ``most`` entries starts afresh with these words.
+    Long words are held until the next call only, and a full table starts
+    afresh, so memory stays bounded whatever counts as a word in the input.
     """
-    if len(known) + len(words.difference(known)) > most:
-        known.clear()
-    known.update(compute(words.difference(known)))
+
+    def __init__(self, compute: Callable[[set], dict], most: int = 600_000, longest: int = 48):
+        super().__init__()
+        self.compute, self.most, self.longest, self.passing = compute, most, longest, []
+
+    def learn(self, words: set) -> None:
+        """Hold a value for all ``words``."""
+        for word in self.passing:
+            del self[word]
+        if len(self) + len(words.difference(self)) > self.most:
+            self.clear()
+        new = words.difference(self)
+        self.update(self.compute(new))
+        self.passing = [x for x in new if len(x) > self.longest]
 
 
 def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.pieces import STEP_BYTES, Pieces, pre_tokens
-from geotally.llm.text import chunked, learn, utf8
+from geotally.llm.text import WordTable, chunked, utf8
 
 
 def piece_counts(words: Iterable[str], pieces: Pieces) -> dict[str, int]:
@@ -51,12 +51,12 @@ def count_tokens(docs: DataFrame, pieces: Pieces, text_col: str = "text", count_
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        known = WordTable(lambda new: piece_counts(new, shared.value))
         for batch in batches:
             texts, counts = utf8(batch[text_col]), []
             for a, b in chunked(texts, STEP_BYTES):
                 tokens = [pre_tokens(x) for x in texts[a:b]]
-                learn(known, {w for x in tokens for w in x}, lambda new: piece_counts(new, shared.value))
+                known.learn({w for x in tokens for w in x})
                 counts += [sum(map(known.__getitem__, x)) for x in tokens]
             yield batch.append_column(count_col, pa.array(np.array(counts, np.int64)))
 

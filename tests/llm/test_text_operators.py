@@ -14,6 +14,7 @@ from tokenizers import Tokenizer, models
 
 from geotally.llm import packing, pieces, repeats, sharding, simhash, token_counts, toxicity
 from geotally.llm.components import components
+from geotally.llm.text import WordTable
 
 SCHEMA = "doc_id long, text string, part string, shard string, score string, ids string, rest string"
 
@@ -116,6 +117,16 @@ def test_words_get_the_ids_they_have_in_the_text():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_words_are_not_kept():
+    table = WordTable(lambda words: {w: len(w) for w in words}, most=5)
+    table.learn({"a" * 500, "b"})
+    assert table == {"a" * 500: 500, "b": 1}
+    table.learn({"c", "b"})
+    assert table == {"b": 1, "c": 1}
+    table.learn(set("defgh"))
+    assert table == dict.fromkeys("defgh", 1)
+
+
 def test_plan_uses_every_piece():
     lengths = np.random.default_rng(3).lognormal(4, 1, 50_000).astype(int) % 299 + 1
     histogram = np.bincount(lengths, minlength=300)
