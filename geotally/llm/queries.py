@@ -7,7 +7,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import neighbours, packing, pieces, repeats, sharding, simhash, token_counts, topk, toxicity, warc
+from geotally.llm import (
+    neighbours,
+    packing,
+    pieces,
+    ranking,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    token_counts,
+    topk,
+    toxicity,
+    warc,
+)
 from geotally.session import checkpoint, shared_root
 from geotally.sources.feeds import read_table
 
@@ -96,3 +109,18 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoded = pieces.encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
     return pieces.decode_texts(encoded, model).select(
         "doc_id", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.ranked_search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, access keys and hexadecimal keys in every document: how many, where, and a digest of the places."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    ledger = f"{shared_root(spark)}/secrets-{uuid.uuid4().hex}"
+    number = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return secrets.scan_versions(docs, ledger).select(
+        "doc_id", *map(number, ("assign", "access", "hex")), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
