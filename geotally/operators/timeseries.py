@@ -39,6 +39,19 @@ def restatement_order() -> list[Column]:
     ]
 
 
+def version_rank() -> Column:
+    """Sorts as ``restatement_order`` does, winner smallest, for use in ``min``.
+
+    Counts are negated, and a null one comes after all others.
+    """
+    def greatest_first(c: str) -> list[Column]:
+        return [F.col(c).isNull().alias(f"no_{c}"), (-F.col(c)).alias(c)]
+
+    return F.struct((-F.unix_micros("last_update")).alias("last_update"),
+                    *(x for c in ("confirmed", "deaths", "recovered", "active") for x in greatest_first(c)),
+                    "latitude", "longitude", "fips", "combined_key")
+
+
 def day_number(column: Column) -> Column:
     """Days since 1970-01-01, for calendar range windows."""
     return F.unix_date(column)
