@@ -19,8 +19,9 @@ from geotally.functions.dates import utc_day, utc_midnight
 from geotally.plans import model as PM
 from geotally.session import job_folder, namespace_for
 from geotally.sources import feeds
+from geotally.sources.manifest import Manifest, new_version, publish, read_manifest
 from geotally.sources.sinks import create_namespace, publish_view, run_stamp
-from geotally.sources.upsert import read_manifest, stored_rows, upsert_latest
+from geotally.sources.upsert import stored_rows, upsert_latest
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +50,13 @@ VIEW_SQL = {
         WHERE l.country_region_code = 'US'
         GROUP BY e.date""",
     "v_us_cases_by_state": """
-        SELECT j1.date, j1.state, j1.confirmed, j1.deaths
-        FROM (SELECT r.date, l.province_state AS state, sum(r.confirmed) AS confirmed, sum(r.deaths) AS deaths
-              FROM {ns}.cases_report r JOIN {ns}.cases_us_location_clean l ON r.location_id = l.id
-              GROUP BY r.date, l.province_state) j1
-        LEFT SEMI JOIN (SELECT c.date, s.state
-                        FROM {ns}.county_report c JOIN {ns}.state_dim_clean s
-                        ON c.state_fips_code = s.state_fips_code) j2
-        ON j1.date = j2.date AND j1.state = j2.state""",
+        WITH covered AS (
+            SELECT DISTINCT date, state FROM {ns}.county_report JOIN {ns}.state_dim_clean USING (state_fips_code))
+        SELECT r.date, place.province_state AS state, sum(r.confirmed) AS confirmed, sum(r.deaths) AS deaths
+        FROM {ns}.cases_us_location_clean place
+        JOIN {ns}.cases_report r ON r.location_id = place.id
+        JOIN covered ON covered.date = r.date AND covered.state = place.province_state
+        GROUP BY ALL""",
     "v_tx_mobility": """
         SELECT date, retail_and_rec, grocery_and_pharm, parks, transit_stations, workplaces, residential
         FROM (SELECT e.date, l.country_region, avg(e.retail_and_rec) AS retail_and_rec,
@@ -115,23 +115,30 @@ def publish_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- partitioned export ------------------------------------------------------
 
-def write_partitioned(df: DataFrame, folder: str, column: str, max_records_per_file: int = 5_000_000) -> None:
-    """Replace ``folder`` with ``df`` split into one partition per value of ``column``.
+def write_partitioned(df: DataFrame, folder: str, column: str, max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Replace the contents of ``folder`` by ``df``, split into one partition per value of ``column``.
 
     The rebalance hint lets adaptive execution split a large value over
     several tasks and merge small ones, so neither one huge task per value
-    nor one small file per task and value is written.
+    nor one small file per task and value is written.  Earlier contents stay
+    readable for those who hold them.
     """
-    (df.hint("rebalance", column).write.mode("overwrite")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(column).parquet(folder))
+    spark, version = df.sparkSession, new_version(folder)
+    (df.hint("rebalance", column).write.option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(column).parquet(version))
+    publish(spark, folder, Manifest(read_manifest(spark, folder).number + 1, {"all": version}))
+    return read_partitioned(spark, folder)
+
+
+def read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """What was last written to ``folder`` by ``write_partitioned``."""
+    return spark.read.parquet(read_manifest(spark, folder).parts["all"])
 
 
 def write_partitioned_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the case fact partitioned by date; count rows per date from the written folder."""
-    folder = job_folder(spark, base_dir, "case_reports_by_date")
-    write_partitioned(PM.case_fact_rows(spark, base_dir), folder, "date")
-    return spark.read.parquet(folder).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    written = write_partitioned(PM.case_fact_rows(spark, base_dir), job_folder(spark, base_dir, "case_reports_by_date"), "date")
+    return written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # --- day-by-day upsert ---------------------------------------------------------

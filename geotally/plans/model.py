@@ -12,13 +12,14 @@ pass over the feed and cuts lineage between steps.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.keys import case_key_text, farm_fingerprint, mobility_key_text
+from geotally.functions.rows import map_rows, split_combined_area
 from geotally.operators import model as M
 from geotally.session import job_folder, namespace_for
 from geotally.sources import feeds
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 CLEAN_CASE_LOCATION_SCHEMA = "id bigint, province_state string, country_region string"
 CLEAN_US_LOCATION_SCHEMA = "id bigint, city_county string, province_state string"
 CLEAN_STATE_SCHEMA = "state_fips_code bigint, state string"
+MOBILITY_LOCATION_SCHEMA = "id bigint, country_region_code string, sub_region_1 string, sub_region_2 string, country_region string"
 
 # The fourteen modeled tables in lineage order.
 MODEL_TABLES = [
@@ -256,6 +258,29 @@ def trial_cleanse(spark: SparkSession, base_dir: str, cleanser: str | CleanseSte
     return stored
 
 
+def row_cleanser(function: Callable[[dict], Iterable[dict]], schema: str, source_table: str, output_table: str) -> CleanseStep:
+    """A cleanser made of a caller's function, which gives any number of rows for one row."""
+    return CleanseStep(source_table, output_table, schema, lambda df, codes: map_rows(df, function, schema))
+
+
+def cleanse_rows(spark: SparkSession, base_dir: str, function: Callable[[dict], Iterable[dict]], schema: str, source: DataFrame,
+                 source_table: str, output_table: str, trial_rows: int = 20) -> DataFrame:
+    """Run a caller's row function over ``source``: a trial on a few rows first, then all of them.
+
+    Both runs dump and store what they give, the trial also what it was given.
+    A function that fails does so in the trial, before anything else is written.
+    """
+    step = row_cleanser(function, schema, source_table, output_table)
+    trial_cleanse(spark, base_dir, step, trial_rows, source=source)
+    return run_cleanser(spark, base_dir, step, source=source)
+
+
+def custom_cleanse_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mobility location dimension with combined statistical areas split into their members."""
+    return cleanse_rows(spark, base_dir, split_combined_area, MOBILITY_LOCATION_SCHEMA, mobility_location_dim(spark, base_dir),
+                        "mobility_location", "mobility_location_split")
+
+
 def trial_cleanse_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trial of the country cleanser on 20 'US' rows of the case dimension."""
     return trial_cleanse(spark, base_dir, "country", 20, source=case_location_dim(spark, base_dir))

@@ -1,28 +1,22 @@
--- The twelve latest rows of the state totals both feeds cover.
-WITH ck AS (
-    SELECT coalesce(province_state, '') || country_region AS id, * FROM case_summary
-), us AS (
-    SELECT DISTINCT id, province_state FROM ck WHERE country_region = 'US'
-), us_parts AS (
-    SELECT id, province_state, string_split(province_state, ', ') AS parts FROM us
-), us_clean AS (
-    SELECT p.id, CASE WHEN len(p.parts) > 1 THEN sc.name ELSE p.province_state END AS state
-    FROM us_parts p
-    LEFT JOIN state_codes sc ON len(p.parts) > 1 AND sc.code = p.parts[2]
-), j1 AS (
-    SELECT r.date, l.state, CAST(sum(r.confirmed) AS BIGINT) AS confirmed,
-           CAST(sum(r.deaths) AS BIGINT) AS deaths
-    FROM ck r JOIN us_clean l ON r.id = l.id
-    GROUP BY r.date, l.state
-), sd AS (
-    SELECT DISTINCT CAST(state_fips_code AS BIGINT) AS state_fips_code, state FROM county_summary
-), sdc AS (
-    SELECT s.state_fips_code, sc.name AS state FROM sd s LEFT JOIN state_codes sc ON sc.code = s.state
-), j2 AS (
-    SELECT DISTINCT c.date, s.state
-    FROM county_summary c JOIN sdc s ON CAST(c.state_fips_code AS BIGINT) = s.state_fips_code
+-- The twelve latest case totals of US states, over the dates and states that the county feed covers.
+WITH places AS (
+    SELECT DISTINCT coalesce(province_state, '') || country_region AS place, province_state AS label,
+           split_part(province_state, ', ', 2) AS code
+    FROM case_summary WHERE country_region = 'US'
+), named AS (
+    SELECT place, CASE WHEN contains(label, ', ') THEN name ELSE label END AS state
+    FROM places LEFT JOIN state_codes USING (code)
+), covered AS (
+    SELECT DISTINCT reports.date, name AS state
+    FROM county_summary reports
+    JOIN (SELECT DISTINCT state_fips_code::BIGINT AS number, state AS code FROM county_summary) states
+      ON reports.state_fips_code::BIGINT = number
+    JOIN state_codes USING (code)
 )
-SELECT j1.date, j1.state, j1.confirmed, j1.deaths
-FROM j1 WHERE EXISTS (SELECT 1 FROM j2 WHERE j2.date = j1.date AND j2.state = j1.state)
-ORDER BY j1.date DESC, j1.state NULLS FIRST, j1.confirmed NULLS FIRST, j1.deaths NULLS FIRST
+SELECT date, state, sum(confirmed)::BIGINT AS confirmed, sum(deaths)::BIGINT AS deaths
+FROM case_summary
+JOIN named ON place = coalesce(province_state, '') || country_region
+JOIN covered USING (date, state)
+GROUP BY ALL
+ORDER BY date DESC, state, confirmed, deaths
 LIMIT 12

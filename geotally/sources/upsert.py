@@ -8,64 +8,19 @@ leaves nothing behind that anyone reads, and is simply done again.
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.timeseries import latest_case_restatement
 from geotally.sources.feeds import CASE_COLUMNS, CASE_SCHEMA
+from geotally.sources.manifest import Manifest, new_version, publish, read_manifest
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass
-class Manifest:
-    """Folder of each date, and a row count for every batch that was applied."""
-
-    number: int = 0
-    dates: dict[str, str] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
-
-
-def _file_system(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def read_manifest(spark: SparkSession, folder: str) -> Manifest:
-    """The newest published manifest, an empty one if there is none."""
-    fs, path = _file_system(spark, f"{folder}/manifests")
-    names = [x.getPath().getName() for x in fs.listStatus(path)] if fs.exists(path) else []
-    names = sorted(x for x in names if x.endswith(".json") and not x.startswith("."))
-    if not names:
-        return Manifest()
-    fs, path = _file_system(spark, f"{folder}/manifests/{names[-1]}")
-    stream = fs.open(path)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return Manifest(**json.loads(text))
-
-
-def publish(spark: SparkSession, folder: str, manifest: Manifest) -> None:
-    """Make ``manifest`` the newest one in a single rename; fails if another commit came first."""
-    name = f"{folder}/manifests/{manifest.number:09d}.json"
-    fs, draft = _file_system(spark, f"{folder}/manifests/.{uuid.uuid4().hex}")
-    stream = fs.create(draft, False)
-    stream.write(bytearray(json.dumps(vars(manifest)).encode()))
-    stream.close()
-    target = _file_system(spark, name)[1]
-    if fs.exists(target) or not fs.rename(draft, target):
-        raise RuntimeError(f"{name} was published by another job")
-
-
 def stored_rows(spark: SparkSession, manifest: Manifest, dates: list[str] | None = None) -> DataFrame:
     """Current rows, of some dates or of all."""
-    folders = [x for d, x in manifest.dates.items() if dates is None or d in dates]
+    folders = [x for d, x in manifest.parts.items() if dates is None or d in dates]
     if not folders:
         return spark.createDataFrame([], CASE_SCHEMA)
     return spark.read.schema(CASE_SCHEMA).parquet(*folders).select(*CASE_COLUMNS)
@@ -84,8 +39,8 @@ def upsert_latest(spark: SparkSession, folder: str, batch: DataFrame, applied: d
     dates = [r[0] for r in batch.select(part).distinct().collect()]
     if dates:
         rows = batch.select(*CASE_COLUMNS).unionByName(stored_rows(spark, manifest, dates))
-        version = f"{folder}/versions/{uuid.uuid4().hex}"
+        version = new_version(folder)
         (latest_case_restatement(rows).withColumn("part", part).hint("rebalance", "part")
          .write.partitionBy("part").parquet(version))
-        manifest.dates |= {d: f"{version}/part={d}" for d in dates}
-    publish(spark, folder, Manifest(manifest.number + 1, manifest.dates, manifest.applied | applied))
+        manifest.parts |= {d: f"{version}/part={d}" for d in dates}
+    publish(spark, folder, Manifest(manifest.number + 1, manifest.parts, manifest.applied | applied))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from geotally.functions.dates import utc_midnight
 from geotally.sources.feeds import CASE_SCHEMA
-from geotally.sources.upsert import read_manifest, stored_rows, upsert_latest
+from geotally.sources.manifest import read_manifest
+from geotally.sources.upsert import stored_rows, upsert_latest
 from geotally.streaming.progress import committed, record_progress, write_batch_partition
 
 

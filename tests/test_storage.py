@@ -93,6 +93,9 @@ def test_ingestion_keeps_text_and_replaces_a_delivery(spark, tmp_path):
     assert (row.file_name, row.country_region, row.sub_region_1) == ("2020-04-01", "Land", 'a "b", c')
     assert csv_lines.rejected_of(ingest.loaded_lines(spark, str(tmp_path))).count() == 1
     ingest.load_lines(spark, lines("7", good), str(tmp_path))
+    assert loaded.count() == 1
+    odd = ingest.load_lines(spark, lines("a b/c=%1:é.csv", good), f"{tmp_path}/odd")
+    assert [r.file_name for r in odd.collect()] == ["a b/c=%1:é.csv"]
     assert ingest.load_lines(spark, lines("2020-04-01"), str(tmp_path)).count() == 1
     assert csv_lines.rejected_of(ingest.loaded_lines(spark, str(tmp_path))).count() == 0
 
