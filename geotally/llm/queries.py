@@ -81,7 +81,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{shared_root(spark)}/warc-{uuid.uuid4().hex}"
     warc.write_warc(read_table(spark, sf_dir, "pages"), folder)
     number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
-    return warc.read_warc(spark, f"{folder}/records").where("problem IS NULL").select(
+    found = warc.read_warc(spark, f"{folder}/records").drop("payload").transform(checkpoint)
+    return warc.log_gaps(found, f"{folder}/gaps").select(
         number("record_id").alias("page_id"), "payload_bytes",
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))

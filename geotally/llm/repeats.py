@@ -78,7 +78,9 @@ def anchors(dealt: DataFrame, block: int, buckets: int) -> DataFrame:
     """Packed rows ``(bucket, part, probes, hashes, ids, blocks)``.
 
     ``probes`` holds the hash of every rolling window of a step, twice if it
-    occurs there more than once; the other columns hold the fixed blocks.
+    occurs there more than once; the other columns hold the fixed blocks.  Those
+    that repeat within their step are known to, so they need no comparison: they
+    lack ``hashes`` and go by their part, which spreads very common ones.
     """
     names = ["bucket", "part", "probes", "hashes", "ids", "blocks"]
     kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
@@ -90,11 +92,19 @@ def anchors(dealt: DataFrame, block: int, buckets: int) -> DataFrame:
         every = np.concatenate(windows)
         bucket = ((every >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         short = (every & mask).astype(np.int64)
-        probes = np.sort(bucket << ANCHOR_BITS | short)
+        whole = bucket << ANCHOR_BITS | short
+        probes = np.sort(whole)
+        twice = np.unique(probes[1:][probes[1:] == probes[:-1]])
         probes = probes[~np.r_[[False] * 2, probes[2:] == probes[:-2]][: len(probes)]]
         for key, packed in packets(probes >> ANCHOR_BITS, probes & int(mask)):
             yield key, None, delta(np.frombuffer(packed, np.int64)), None, None, None
         fixed = place % block == 0
+        known = fixed.copy()
+        known[fixed] = np.isin(whole[fixed], twice)
+        part = parts[owner[known]]
+        for key, *packed in packets(part, ids[owner[known]], (place[known] // block).astype(np.uint32)):
+            yield key, key, None, None, *packed
+        fixed &= ~known
         where = bucket[fixed] << 32 | parts[owner[fixed]]
         for key, *packed in packets(where, short[fixed].astype(np.uint32), ids[owner[fixed]],
                                     (place[fixed] // block).astype(np.uint32)):
@@ -119,13 +129,13 @@ def hit_blocks(table: pa.Table) -> pa.Table:
     probes = [undelta(x) for x in table["probes"].to_pylist() if x]
     probes = np.sort(np.concatenate(probes or [np.zeros(0, np.uint32)]))
     repeated = np.unique(probes[1:][probes[1:] == probes[:-1]])
-    fixed = table.filter(pc.is_valid(table["part"]))
+    fixed, known = (table.filter(pc.and_(pc.is_valid(table["part"]), x)) for x in (pc.is_valid(table["hashes"]), pc.is_null(table["hashes"])))
     hashes, ids, blocks = (unpack(fixed[n], t) for n, t in (("hashes", np.uint32), ("ids", np.int64), ("blocks", np.uint32)))
     part = np.repeat(fixed["part"].to_numpy(), [len(x) // 4 for x in fixed["hashes"].to_pylist()])
     hit = np.zeros(len(hashes), bool)
     if len(repeated):
         hit = repeated[np.searchsorted(repeated, hashes).clip(max=len(repeated) - 1)] == hashes
-    return answer(packets(part[hit], ids[hit], blocks[hit]))
+    return with_known(answer(packets(part[hit], ids[hit], blocks[hit])), known.rename_columns({"blocks": "places"}))
 
 
 def answer(rows: Iterator[tuple]) -> pa.Table:
@@ -134,6 +144,11 @@ def answer(rows: Iterator[tuple]) -> pa.Table:
                      "places": pa.array(places, pa.binary())})
 
 
+def with_known(found: pa.Table, known: pa.Table) -> pa.Table:
+    """Answers that were worked out, and those that only pass through on the way to their part."""
+    return pa.concat_tables([found, known.select(found.column_names).cast(found.schema)])
+
+
 class Marks:
     """Places per document, from the packed answers for one part of the corpus."""
 
@@ -151,7 +166,8 @@ def passages(docs: pa.Table, hits: pa.Table, length: int, buckets: int) -> pa.Ta
     """Full-length windows around hit blocks, packed by bucket of their hash.
 
     Of a window that a part of the corpus holds more than once, only the
-    earliest is ``asked`` about; the later ones are known to repeat it.
+    earliest is ``asked`` about; the later ones are known to repeat it and go by
+    their part, not by their hash.
     """
     memo, marks, block = new_memo(), Marks(hits), length // 2
     found: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in (np.uint64, np.uint64, np.int64, np.int64)]
@@ -182,7 +198,7 @@ def passages(docs: pa.Table, hits: pa.Table, length: int, buckets: int) -> pa.Ta
     rows = []
     for asked in (True, False):
         pick = later != asked
-        for key, *packed in packets(bucket[pick], one[pick], two[pick].astype(np.uint32), ids[pick],
+        for key, *packed in packets(bucket[pick] if asked else np.full(pick.sum(), part), one[pick], two[pick].astype(np.uint32), ids[pick],
                                     places[pick].astype(np.uint32)):
             rows.append((key, part, asked, *(packed if asked else (None, None, *packed[2:]))))
     names = ["bucket", "part", "asked", "one", "two", "ids", "places"]
@@ -209,8 +225,7 @@ def later_passages(table: pa.Table) -> pa.Table:
         ("one", np.uint64), ("two", np.uint32), ("ids", np.int64), ("places", np.uint32)))
     part = np.repeat(asked["part"].to_numpy(), [len(x) // 8 for x in asked["one"].to_pylist()])
     later = repeats_earlier(one, two, ids, places)
-    known = table.filter(pc.invert(table["asked"])).select(["part", "ids", "places"])
-    return pa.concat_tables([answer(packets(part[later], ids[later], places[later])), known.cast(answer(iter(())).schema)])
+    return with_known(answer(packets(part[later], ids[later], places[later])), table.filter(pc.invert(table["asked"])))
 
 
 def covered(n_words: int, starts: np.ndarray, length: int) -> np.ndarray:

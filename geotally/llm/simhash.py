@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.components import components, smallest_reachable
-from geotally.llm.text import packets, utf8
+from geotally.llm.text import join_spread, packets, utf8
 from geotally.session import checkpoint
 
 SEED = 42
@@ -32,9 +32,13 @@ BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="
 # halves that differ in r bits together, one differs in r // 2 at most: each
 # half has a tree whose shards are cut by the first LEVELS of its slices.
 SLICES, LEVELS = 8, 3
+#: Step number of the fingerprints that live in a shard.
+OWN = -1
 VANTAGE = np.uint64(0x9E3779B97F4A7C15)
 #: Pairs compared in one step; smaller branches are not split further.
 STEP = 1 << 16
+#: Of all fingerprints this share meets in the fullest shard, as distances are binomial; shards with more rows are split.
+FULLEST, SHARD_ROWS = 0.2, 16 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -127,30 +131,36 @@ def thin(pairs: list[np.ndarray]) -> np.ndarray:
     return np.stack([nodes[rest], nodes[root[rest]]])
 
 
-def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
+def near_links(prints: DataFrame, most_bits: int, blocks: int = 1) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what fingerprints within ``most_bits`` connect.
 
     ``prints`` holds different fingerprints in its only column.  A shard with
     thousands of near copies returns a spanning forest, not all their pairs.
+    With more ``blocks`` a shard's own fingerprints and its visitors are each
+    dealt into so many, and every two blocks meet in a task of their own.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(visits(batch[0].to_numpy().view(np.uint64), most_bits))
+            every, rows = batch[0].to_numpy().view(np.uint64), []
+            for block in range(blocks):
+                for shard, step, packed in visits(every[every % np.uint64(blocks) == block], most_bits):
+                    rows += [(shard, other, block, step, packed) for other in range(blocks)]
+                    if not step:
+                        rows += [(shard, block, other, OWN, packed) for other in range(blocks)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))]
-                if rows else [pa.array([], pa.int32()), pa.array([], pa.int32()), pa.array([], pa.binary())],
-                ["shard", "step", "prints"])
+                [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, (*[pa.int32()] * 4, pa.binary()), strict=True)],
+                ["shard", "own", "visiting", "step", "prints"])
 
     def search(key: tuple, table: pa.Table) -> pa.Table:
         tree = key[0].as_py() // 9**LEVELS
         levels = [x for x in range(SLICES) if not tree * 4 <= x < tree * 4 + LEVELS]
         steps_here, packed = table["step"].to_numpy(), table["prints"].to_pylist()
-        groups = [np.frombuffer(b"".join(x for x, s in zip(packed, steps_here) if s == number), np.uint64)
-                  for number in range(len(steps(most_bits // 2)))]
+        of_step = lambda number: np.frombuffer(b"".join(x for x, s in zip(packed, steps_here) if s == number), np.uint64)
+        own, groups = of_step(OWN), map(of_step, range(len(steps(most_bits // 2))))
         found, held = [np.zeros((2, 0), np.uint64)], 0
         for step, visitors in zip(steps(most_bits // 2), groups):
-            for pairs in linked(groups[0], visitors, levels, most_bits - sum(map(abs, step)), most_bits):
+            for pairs in linked(own, visitors, levels, most_bits - sum(map(abs, step)), most_bits):
                 found.append(pairs)
                 held += pairs.shape[1]
                 if held > 1 << 20:
@@ -159,8 +169,8 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
         a, b = thin(found).view(np.int64)
         return pa.table({"a": a, "b": b})
 
-    return (prints.mapInArrow(spread, "shard int, step int, prints binary")
-            .groupBy("shard").applyInArrow(search, "a long, b long"))
+    return (prints.mapInArrow(spread, "shard int, own int, visiting int, step int, prints binary")
+            .groupBy("shard", "own", "visiting").applyInArrow(search, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -176,10 +186,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     returned as often as they occur.  Other columns are not read.
     """
     prints = fingerprints(docs, id_col, text_col, shingle_words).transform(checkpoint)
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = components(near_links(first.select("fingerprint"), most_bits))
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).transform(checkpoint)
+    blocks = 1 + int(first.count() * FULLEST) // SHARD_ROWS
+    groups = components(near_links(first.select("fingerprint"), most_bits, blocks))
     rooted = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")).transform(checkpoint)
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = join_spread(rooted, ids, "root").select("fingerprint", "component_id")
+    return join_spread(prints, named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -97,6 +97,19 @@ def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def join_spread(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """``rows.join(keyed, key)`` for a ``keyed`` with one row per key, however many rows share a key.
+
+    Keys of more than a thousandth of all rows, a thousand at most, are
+    broadcast, so that their rows stay where they are.  ``rows`` is read three
+    times and should be stored.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = [r[0] for r in counts.where(F.col("_rows") > rows.count() / 1000).select(key).collect()]
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False)) if hot else F.lit(False)
+    return rows.where(~is_hot).join(keyed.where(~is_hot), key).unionByName(rows.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key))
+
+
 def text_bytes(docs: DataFrame, text: str) -> int:
     """UTF-8 bytes of a text column, from which jobs size their partitions."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

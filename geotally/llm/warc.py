@@ -51,13 +51,14 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 
 
 def write_warc(pages: DataFrame, folder: str, min_payload: int = 0, date: datetime | None = None,
-               records_per_file: int = 1000) -> None:
+               file_bytes: int = 256 << 20) -> None:
     """Write ``pages(page_id, url, html)`` as WARC files to a new folder.
 
     Of pages with the same payload of at least ``min_payload`` bytes, the one
     with the smallest id is stored and the others refer to it.  A null html is
     an empty payload, a null url ``about:blank``; rows with the same id and
-    payload are all stored.  Other columns are not read.
+    payload are all stored.  Other columns are not read.  Files hold about
+    ``file_bytes`` at most, or a single record if that is longer.
     """
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
@@ -78,6 +79,9 @@ def write_warc(pages: DataFrame, folder: str, min_payload: int = 0, date: dateti
                     [record(i, u, p.encode(), r, stamp) for i, u, p, r in zip(ids, urls, payloads, refers, strict=True)],
                     pa.binary())], ["value"])
 
+    # even if all were as long as the longest, with headers
+    longest = pages.agg(F.max(F.octet_length("html") + 4 * F.octet_length(F.coalesce("url", F.lit(""))))).first()[0] or 0
+    records_per_file = max(1, file_bytes // (longest + 1024))
     # the line end of the text writer is what ends a WARC record
     (joined.mapInArrow(work, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", BREAK.decode() * 2).option("maxRecordsPerFile", records_per_file).text(f"{folder}/records"))
@@ -201,6 +205,12 @@ def salvage(data: bytes, start: re.Pattern = START) -> Iterator[Record]:
         yield Record(gap, at - gap, problem=problem)
 
 
+def log_gaps(found: DataFrame, folder: str) -> DataFrame:
+    """Store the gaps among what ``read_warc`` found under ``folder``, and return the valid records."""
+    found.where("problem IS NOT NULL").select("file", "offset", "length", "problem").write.mode("append").parquet(folder)
+    return found.where("problem IS NULL")
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of WARC files: ``(file, offset, length, problem, type, record_id, uri, refers_to,
     payload_digest, payload_bytes, payload)``.

@@ -13,8 +13,8 @@ import xxhash
 from tokenizers import Tokenizer, models
 
 from geotally.llm import packing, pieces, repeats, sharding, simhash, token_counts, toxicity
-from geotally.llm.components import components
-from geotally.llm.text import WordTable
+from geotally.llm.components import components, smallest_reachable
+from geotally.llm.text import WordTable, join_spread
 
 SCHEMA = "doc_id long, text string, part string, shard string, score string, ids string, rest string"
 
@@ -50,6 +50,26 @@ def test_simhash_groups(spark):
     assert got == {i: (prints[i], group[i]) for i in prints}
 
 
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_split_shards_link_the_same(spark, blocks):
+    rng = np.random.default_rng(2)
+    prints = np.unique(rng.integers(0, 2**63, 400).astype(np.int64))
+    prints = np.unique(np.r_[prints, *(prints[::3] ^ (1 << int(b)) for b in (3, 17, 60)), prints[::5] ^ 0x1001001001])
+    near = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    links = simhash.near_links(spark.createDataFrame([(int(x),) for x in prints], "fingerprint long").repartition(4), 4, blocks)
+    group = smallest_reachable(len(prints), *np.nonzero(near))
+    want = {int(prints[i]): int(prints[group == group[i]].min()) for i in range(len(prints)) if (group == group[i]).sum() > 1}
+    got = {r.node: r.root for r in components(links).collect()}
+    assert {**{r: r for r in got.values()}, **got} == want
+
+
+def test_hot_keys_join_once(spark):
+    rows = spark.createDataFrame([(1, i) for i in range(4000)] + [(i, 0) for i in range(2, 3000)] + [(None, 7)], "key long, n long")
+    keyed = spark.createDataFrame([(i, -i) for i in range(2500)], "key long, value long")
+    joined = join_spread(rows, keyed, "key")
+    assert sorted(joined.collect()) == sorted(rows.join(keyed, "key").collect())
+
+
 def test_near_links_find_every_pair():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 2**63, 300, np.uint64)
