@@ -12,23 +12,27 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geotally.llm.text import WordTable, chunked, utf8
+from geotally.llm.text import WordTable, ranges
 from geotally.session import checkpoint
 
 #: A length that many documents share is numbered in so many parts.
 SPREAD = 1024
-STEP_BYTES = 6 << 20
+STEP_BYTES = 16 << 20
 #: ASCII marks that never belong to a word; an apostrophe may.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+MARKS, LETTERS = PUNCTUATION.decode(), string.ascii_lowercase + string.digits
 
 
 def combinations(window: int) -> np.ndarray:
@@ -122,18 +126,20 @@ class WordEncoder:
     """Ids of many words from one call: a special token between them shows where each ends.
 
     If the tokenizer parts punctuation from words and ignores case, forms of a
-    word that differ in these alone are encoded once.
+    word that differ in these alone are encoded once.  Words of ASCII letters
+    then need no preparation and go to the tokenizer's model directly.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         special = {i: x.content.encode() for i, x in tokenizer.get_added_tokens_decoder().items()}
-        self.special = list(special.values())
+        self.special = [x.lower() for x in special.values()]
         self.mark, between = max(special.items(), default=(-1, b""))
         self.between = between.decode()
         self.known = WordTable(self.encode)
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.splits = [*self.ids("Ab,.")] == [*self.ids("ab"), *self.ids(",.")]
+        self.direct = self.splits and all([*self.ids(x)] == [t.id for t in tokenizer.model.tokenize(x)] for x in ("ab", "qzxj"))
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -150,6 +156,10 @@ class WordEncoder:
 
     def encode(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         words, out = list(words), {}
+        if self.direct:
+            tokenize = self.tokenizer.model.tokenize
+            out = {w: array("I", [t.id for t in tokenize(w.decode())]).tobytes() for w in words if w.isalpha() and w.islower()}
+            words = [w for w in words if w not in out]
         for at in range(0, len(words), 1000):
             part = words[at: at + 1000]
             ids = self.ids("".join([x.decode("utf-8", "replace") + self.between for x in part]))
@@ -157,34 +167,75 @@ class WordEncoder:
             out |= {w: packed[a + 4: b] for w, a, b in zip(part, [-4, *ends], ends, strict=False)}
         return out
 
+    def known_ids(self, words: pa.Array) -> pa.Array:
+        coded = words.cast(pa.large_binary()).dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        self.known.learn({*different})
+        return pa.array(map(self.known.__getitem__, different), pa.large_binary()).take(coded.indices)
+
+    def parted(self, words: list[bytes]) -> pa.Array:
+        """Ids of words of any letters, with what :meth:`core` leaves encoded apart."""
+        cores = list(map(self.core, words))
+        around = [w.partition(x)[::2] if x else (w, x) for w, x in zip(words, cores, strict=True)]
+        # some marks join small letters only
+        cores = [x if b"\xcc" in x or b"\xcd" in x else x.lower() for x in cores]
+        parts = [[a for a, _ in around], cores, [b for _, b in around]]
+        return joined(*(self.known_ids(pa.array(x, pa.large_binary())) for x in parts))
+
+    def each(self, words: pa.Array) -> pa.Array:
+        """The packed ids of every word."""
+        small = pc.ascii_lower(words)
+        odd = np.full(len(words), not self.special)
+        for x in self.special:
+            odd |= pc.match_substring(small, x.decode()).to_numpy(zero_copy_only=False)
+        core = pc.ascii_trim(small, MARKS)
+        plain = pc.ascii_is_alnum(core).to_numpy(zero_copy_only=False) & ~odd & self.splits
+        other = ~plain & ~odd
+        small, core = small.filter(pa.array(plain)), core.filter(pa.array(plain))
+        before, after = (pc.ascii_rtrim(pc.ascii_rtrim(small, MARKS), LETTERS), pc.ascii_ltrim(pc.ascii_ltrim(small, MARKS), LETTERS))
+        rest, whole = (words.filter(pa.array(x)).cast(pa.large_binary()) for x in (other, odd))
+        ids = pa.concat_arrays([
+            joined(*map(self.known_ids, (before, core, after))),
+            self.parted(rest.to_pylist()) if self.splits else self.known_ids(rest),
+            pa.array([self.ids(w.decode("utf-8", "replace")).tobytes() for w in whole.to_pylist()], pa.large_binary())])
+        return ids.take(pa.array(np.argsort(np.concatenate([np.flatnonzero(x) for x in (plain, other, odd)]))))
+
     def __call__(self, words: set[bytes]) -> dict[bytes, bytes]:
-        odd = {w for x in self.special for w in words if x in w} if self.special else words
-        plain = list(words - odd)
-        cores = list(map(self.core, plain)) if self.splits else plain
-        around = [w.partition(x)[::2] for w, x in zip(plain, cores, strict=True)]
-        lower = [x.lower() for x in cores] if self.splits else cores
-        self.known.learn({*lower, *itertools.chain.from_iterable(around)})
-        of = self.known.__getitem__
-        return ({w: self.ids(w.decode("utf-8", "replace")).tobytes() for w in odd}
-                | {w: of(a) + of(x) + of(b) for w, x, (a, b) in zip(plain, lower, around, strict=True)})
+        words = list(words)
+        return dict(zip(words, self.each(pa.array(words, pa.binary()).view(pa.string())).to_pylist(), strict=True))
 
 
-def pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
-    """``(doc_id, start, length, ids_crc32, doc_tokens)``: whole windows of a document and what is left.
+def joined(*parts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+
+
+def document_ids(texts: pa.Array, encode: WordEncoder) -> Iterator[memoryview]:
+    """The packed ids of each text.
 
     The tokenizer drops white space, so words are encoded one by one, each
     different one once, which gives the same ids as the whole text.
     """
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    taken = encode.each(coded.dictionary).take(coded.indices)
+    _, ends, data = taken.buffers()
+    sizes = pc.list_value_length(words).to_numpy()
+    bounds = np.frombuffer(ends, np.int64, len(taken) + 1)[np.r_[0, np.cumsum(sizes)]].tolist()
+    data = memoryview(data or b"")
+    return (data[a:b] for a, b in itertools.pairwise(bounds))
+
+
+def pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
+    """``(doc_id, start, length, ids_crc32, doc_tokens)``: whole windows of a document and what is left."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, last = WordTable(WordEncoder(Tokenizer.from_file(tokenizer))), np.array([end_id], "<u4").tobytes()
+        encode, last = WordEncoder(Tokenizer.from_file(tokenizer)), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, docs, texts = [], batch["doc_id"].to_pylist(), utf8(batch["text"])
-            for a, b in chunked(texts, STEP_BYTES):
-                words = [x.split() for x in texts[a:b]]
-                known.learn({w for x in words for w in x})
-                for doc, own in zip(docs[a:b], words, strict=True):
-                    ids = b"".join(map(known.__getitem__, own)) + last
+            rows, docs, texts = [], batch["doc_id"].to_pylist(), batch["text"].fill_null("")
+            sizes = pc.binary_length(texts).to_pylist()
+            for a, b in ranges(sizes, STEP_BYTES):
+                for doc, own in zip(docs[a:b], document_ids(texts.slice(a, b - a), encode), strict=True):
+                    ids = b"".join((own, last))
                     for at in range(0, len(ids), 4 * window):
                         part = ids[at: at + 4 * window]
                         rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
@@ -209,7 +260,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     cut = pieces(narrow, tokenizer, end_id, window).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(SPREAD)).cast("int")).transform(checkpoint)
     counts = cut.groupBy("length", "part").agg(F.count("*").alias("rows")).transform(checkpoint)

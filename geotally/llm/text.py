@@ -48,9 +48,10 @@ class WordTable(dict):
         """Hold a value for all ``words``."""
         for word in self.passing:
             del self[word]
-        if len(self) + len(words.difference(self)) > self.most:
-            self.clear()
         new = words.difference(self)
+        if len(self) + len(new) > self.most:
+            self.clear()
+            new = words
         self.update(self.compute(new))
         self.passing = [x for x in new if len(x) > self.longest]
 
@@ -67,9 +68,14 @@ def longs(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def chunked(texts: Iterable[bytes], most: int) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts that hold about ``most`` bytes, one text at least."""
+    return ranges(map(len, texts), most)
+
+
+def ranges(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbours whose sizes add up to about ``most``, one at least."""
     start, held, end = 0, 0, 0
-    for end, text in enumerate(texts, 1):
-        held += len(text)
+    for end, size in enumerate(sizes, 1):
+        held += size
         if held >= most:
             yield start, end
             start, held = end, 0

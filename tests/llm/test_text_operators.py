@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -137,6 +138,24 @@ def test_words_get_the_ids_they_have_in_the_text():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_small_letters_are_not_joined_with_marks_of_capitals():
+    """A capital T with two dots has no joined form, a small one has; a special token counts as one in small letters only."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["T\u0308", "(aT\u0308b)", "H\u0331a,", "t\u0308", "<|ENDOFTEXT|>", "a<|ENDOFTEXT|>b", "a<|endoftext|>b.", " ", "", "..", " Plain, words\n"]
+    encode = packing.WordEncoder(tokenizer)
+    for text, ids in zip(texts, packing.document_ids(pa.array(texts), encode), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_plain_words_need_no_preparation(monkeypatch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, prepared = packing.WordEncoder(tokenizer), []
+    ids = encode.ids
+    monkeypatch.setattr(encode, "ids", lambda text: prepared.append(text) or ids(text))
+    encode({b"Harbour", b"(harbour)", b"harbours,", b"HARBOUR,"})
+    assert not any("arbour" in text for text in prepared)
+
+
 def test_long_words_are_not_kept():
     table = WordTable(lambda words: {w: len(w) for w in words}, most=5)
     table.learn({"a" * 500, "b"})
