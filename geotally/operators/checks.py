@@ -15,6 +15,7 @@ from geotally.functions.cleanse import rename_us
 from geotally.functions.dates import utc_midnight
 from geotally.functions.keys import case_key_text, farm_fingerprint, mobility_key_text
 from geotally.operators.model import strict_integer
+from geotally.operators.shuffles import spread_by
 from geotally.sources.feeds import MOBILITY_MEASURES, MOBILITY_SHORT_MEASURES
 
 
@@ -102,10 +103,11 @@ def unmatched_countries(cases: DataFrame, mobility: DataFrame) -> DataFrame:
 def repeat_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row: the table's rows, distinct rows and repeated rows.
 
-    Copies are counted per distinct row with partial aggregation, so a row
-    repeated millions of times collapses map-side.
+    Copies are brought together first, so that a task holds the distinct rows
+    of its part only, however large the table is.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    exact = [name for name, kind in df.dtypes if kind not in ("float", "double")]
+    copies = spread_by(df, *(exact or df.columns), count=df.count()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from geotally.operators import checks as C
+from geotally.operators import shuffles
 from geotally.plans import checks as P
 from geotally.plans import model as PM
 from geotally.plans import reference_sql
@@ -83,3 +85,12 @@ def test_preview_rows_are_table_rows(spark):
     table = spark.read.parquet(f"{base}/mobility_report.parquet")
     assert preview.exceptAll(table).count() == 0
     assert preview.where(F.col("date").isNull()).count() == 0
+
+
+def test_repeats_are_counted_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id % 700 AS a", "IF(id < 700, 0D, -0D) AS b", "IF(id % 7 = 0, NULL, 'x') AS c")
+    out = C.repeat_counts(rows, "made_up")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(a#" in plan and ", 10), REPARTITION_BY_NUM" in plan
+    assert out.collect() == [("made_up", 1000, 700, 300)]
