@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from geotally.operators import shuffles
+from geotally.operators.timeseries import mobility_place_coverage
 from geotally.plans import reference_sql
 from geotally.plans import timeseries as P
+from geotally.sources.feeds import MOBILITY_RAW_MEASURES
 
 from .conftest import assert_same_rows, data_dir
 
@@ -25,3 +28,13 @@ ORDERED = {"top_growth_countries"}
 def test_job_matches_sql(spark, folder, name):
     base = data_dir(folder)
     assert_same_rows(getattr(P, name)(spark, base), reference_sql(name), base, name in ORDERED)
+
+
+def test_coverage_groups_places_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "TASK_ROWS", 100)
+    place = "'XX' AS country_region_code, 'X' AS country_region, CAST(id % 50 AS string) AS sub_region_1, '' AS sub_region_2"
+    rows = spark.range(1000).selectExpr(*place.split(", "), "date_add(DATE'2020-03-01', CAST(id % 3 AS int)) AS date",
+                                        *(f"id AS {raw}" for raw in MOBILITY_RAW_MEASURES))
+    out = mobility_place_coverage(rows)
+    assert ", 10), REPARTITION_BY_NUM" in out._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[2:] for r in out.collect()} == {(50,) * 8}
