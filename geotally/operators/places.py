@@ -31,15 +31,16 @@ def with_shared_place(rows: DataFrame, country: Column, state: Column, county: C
     """
     named = rows.select("*", *(plain_name(raw).alias(name) for raw, name in zip((country, state, county), SHARED_PLACE, strict=True)))
     named = named.withColumn("country", F.when(F.col("country") == "us", UNITED_STATES)
-                             .otherwise(F.regexp_replace("country", TURNED_NAME, "$2 $1")))
+                             .when(F.contains("country", F.lit(",")), F.regexp_replace("country", TURNED_NAME, "$2 $1"))
+                             .otherwise(F.col("country")))
     in_us = F.col("country") == UNITED_STATES
-    labelled = in_us & F.col("county").isNull() & F.col("state").rlike(COUNTY_LABEL)
+    labelled = in_us & F.col("county").isNull() & F.contains("state", F.lit(",")) & F.col("state").rlike(COUNTY_LABEL)
     code = F.when(labelled, F.regexp_extract("state", COUNTY_LABEL, 2)).when(in_us, F.col("state"))
     lookup = codes.select(F.lower("code").alias("_code"), F.lower("name").alias("_name"))
     named = named.withColumn("_asked", code).join(lookup, F.col("_asked") == F.col("_code"), "left")
     known = F.col("_name").isNotNull()
     county = F.when(known & labelled, F.regexp_extract("state", COUNTY_LABEL, 1)).otherwise(F.col("county"))
-    return named.withColumn("county", F.when(in_us, F.regexp_replace(county, " county$", "")).otherwise(county)).withColumn(
+    return named.withColumn("county", F.when(in_us & F.endswith(county, F.lit(" county")), F.regexp_replace(county, " county$", "")).otherwise(county)).withColumn(
         "state", F.coalesce("_name", "state")).drop("_asked", "_code", "_name")
 
 
@@ -80,11 +81,14 @@ def place_day_panel(mobility: DataFrame, cases: DataFrame, county: DataFrame, co
     of all three go to their place and date, where repeats are dropped and the
     columns are worked out.
     """
+    # what else the rank holds only decides between versions with equal totals
+    rank = version_rank()
+    version = F.struct(*(rank[x].alias(x) for x in ("last_update", "no_confirmed", "confirmed", "no_deaths", "deaths")))
     reports = [
         mobility_places(mobility, codes).select(
             *SHARED_PLACE, "date", F.struct("country_region_code", "country_region", "sub_region_1", "sub_region_2",
                                             *MOBILITY_RAW_MEASURES).alias("mobility")),
-        case_places(cases, codes).select(*SHARED_PLACE, "date", version_rank().alias("version")),
+        case_places(cases, codes).select(*SHARED_PLACE, "date", version.alias("version")),
         county_places(county, codes).select(*SHARED_PLACE, "date", F.col("confirmed_cases").alias("county_confirmed")),
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports).where(F.col("country").isNotNull())

@@ -97,6 +97,11 @@ def test_panel_takes_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_panel_moves_only_what_decides_totals(spark):
+    plan = P.place_day_panel(*frames(spark, *random_feeds(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "deaths, " in plan and "combined_key, combined_key#" not in plan and "latitude, latitude#" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_panel_covers_the_dimension(spark, folder):
     base = data_dir(folder)
